@@ -1,6 +1,7 @@
 """Comparing a Spark result with a DuckDB statement over the same tables."""
 
 import glob
+import json
 import math
 import os
 
@@ -36,6 +37,18 @@ def _key(row):
                  for x in (_norm(v) for v in row))
 
 
+def canonical_json(text):
+    """JSON text with keys sorted, so documents compare as parsed JSON."""
+    if text is None:
+        return None
+    return json.dumps(json.loads(text), sort_keys=True)
+
+
+def with_json(rows, positions):
+    return [tuple(canonical_json(v) if i in positions else v for i, v in enumerate(r))
+            for r in rows]
+
+
 def same_rows(got, want):
     """True when two row lists hold the same multiset, floats compared loosely."""
     if len(got) != len(want):
@@ -52,10 +65,12 @@ def same_rows(got, want):
     return True, ""
 
 
-def assert_matches_sql(df, tables_dir, sql, allow_empty=False):
+def assert_matches_sql(df, tables_dir, sql, allow_empty=False, json_cols=()):
     cols, want = duck_rows(tables_dir, sql)
     assert df.columns == cols, f"columns {df.columns} != {cols}"
     got = [tuple(r) for r in df.collect()]
+    positions = {cols.index(c) for c in json_cols}
+    got, want = with_json(got, positions), with_json(want, positions)
     ok, why = same_rows(got, want)
     assert ok, why
     if not allow_empty:
