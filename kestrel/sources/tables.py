@@ -48,10 +48,18 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
 
+def exact_glob(path: str) -> str:
+    """A glob matching exactly ``path``, so a file source accepts a single
+    file as well as a folder of files."""
+    path = path.rstrip("/")
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def stream_table(spark: SparkSession, tables_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read one table's folder or file as a stream, files in name order."""
+    """Read one table (a Parquet file or folder of files) as a stream under
+    its declared schema; files are taken oldest first."""
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(table_path(tables_dir, name))
+    return reader.parquet(exact_glob(table_path(tables_dir, name)))

@@ -1,0 +1,115 @@
+"""Running a streaming query over bounded input to the end.
+
+Spark never closes the last event-time windows, timeouts or join state of a
+bounded stream: the watermark only moves when newer rows arrive.  A replay
+therefore unions the input stream with a small control stream; when the input
+is exhausted it appends one end-of-input row whose event time lies beyond any
+real one.  That row passes the job's filters, moves the watermark past every
+open window and deadline, and its own windows never close, so it never shows
+in the output.
+
+The query writes through a file sink with a checkpoint: stopping and starting
+it again with the same checkpoint resumes where it left off, without losing
+or repeating output.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
+
+from kestrel.session import fresh_path
+
+# Epoch seconds of the end-of-input row: later than any real event (about the
+# year 287000) yet still a valid Spark timestamp.
+END_OF_INPUT_SECONDS = 9_000_000_000_000
+
+# The same for streams whose rows pass through pandas, where timestamps are
+# nanoseconds and end in the year 2262: about the year 2255.
+PANDAS_END_OF_INPUT_SECONDS = 9_000_000_000
+
+
+class Replay:
+    """Checkpoint, output and control folders of one replayable stream."""
+
+    def __init__(self, spark: SparkSession, name: str, checkpoint: str | None = None,
+                 output: str | None = None):
+        base = fresh_path(spark, name) if not (checkpoint and output) else None
+        self.spark = spark
+        self.name = name
+        self.checkpoint = checkpoint or f"{base}/checkpoint"
+        self.output = output or f"{base}/output"
+        self.control = self.checkpoint.rstrip("/") + "-end-of-input"
+        self.progress: list[dict] = []
+
+    def with_end_marker(self, stream: DataFrame) -> DataFrame:
+        """The input stream plus the control stream, with the same schema."""
+        schema = stream.schema
+        if not _exists(self.spark, self.control):
+            self.spark.createDataFrame([], schema).write.mode("overwrite").parquet(self.control)
+        control = self.spark.readStream.schema(schema).parquet(self.control)
+        return stream.unionByName(control)
+
+    def end_input(self, row: dict, schema: T.StructType) -> None:
+        """Append the end-of-input row to the control stream."""
+        values = tuple(row.get(f.name) for f in schema.fields)
+        self.spark.createDataFrame([values], schema).write.mode("append").parquet(self.control)
+
+    def start(self, result: DataFrame, partition_by: list[str] | None = None,
+              trigger: dict | None = None, query_name: str | None = None) -> StreamingQuery:
+        writer = (result.writeStream.format("parquet").outputMode("append")
+                  .option("path", self.output).option("checkpointLocation", self.checkpoint))
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        if trigger:
+            writer = writer.trigger(**trigger)
+        if query_name:
+            writer = writer.queryName(query_name)
+        return writer.start()
+
+    def drain(self, query: StreamingQuery) -> None:
+        """Process everything available and record the progress reports."""
+        query.processAllAvailable()
+        seen = {p["batchId"] for p in self.progress}
+        for p in query.recentProgress:
+            if p["batchId"] not in seen:
+                self.progress.append(p)
+                seen.add(p["batchId"])
+
+    def run_to_end(self, result: DataFrame, end_row: dict, end_schema: T.StructType,
+                   partition_by: list[str] | None = None) -> DataFrame:
+        """Run the query over all input, close all state, stop, and return
+        the output read back from the sink."""
+        query = self.start(result, partition_by, query_name=None)
+        try:
+            self.drain(query)
+            self.end_input(end_row, end_schema)
+            self.drain(query)
+        finally:
+            query.stop()
+        return self.spark.read.parquet(self.output)
+
+
+def late_drop_report(name: str, progress: list[dict]) -> list[tuple]:
+    """Rows dropped behind the watermark, per micro-batch and stateful operator."""
+    rows = []
+    for p in progress:
+        watermark = (p.get("eventTime") or {}).get("watermark")
+        for i, op in enumerate(p.get("stateOperators") or []):
+            rows.append((name, int(p["batchId"]), watermark, i, op.get("operatorName"),
+                         int(op.get("numRowsDroppedByWatermark", 0))))
+    return rows
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    if "://" not in path or path.startswith("file:"):
+        return os.path.exists(path.replace("file:", "", 1))
+    try:
+        spark.read.parquet(path).schema
+        return True
+    except Exception:
+        return False
