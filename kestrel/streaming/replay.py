@@ -54,10 +54,11 @@ class Replay:
         control = self.spark.readStream.schema(schema).parquet(self.control)
         return stream.unionByName(control)
 
-    def end_input(self, row: dict, schema: T.StructType) -> None:
-        """Append the end-of-input row to the control stream."""
-        values = tuple(row.get(f.name) for f in schema.fields)
-        self.spark.createDataFrame([values], schema).write.mode("append").parquet(self.control)
+    def end_input(self, rows, schema: T.StructType) -> None:
+        """Append the end-of-input row (or rows) to the control stream."""
+        rows = [rows] if isinstance(rows, dict) else list(rows)
+        values = [tuple(r.get(f.name) for f in schema.fields) for r in rows]
+        self.spark.createDataFrame(values, schema).write.mode("append").parquet(self.control)
 
     def start(self, result: DataFrame, partition_by: list[str] | None = None,
               trigger: dict | None = None, query_name: str | None = None) -> StreamingQuery:
@@ -80,7 +81,7 @@ class Replay:
                 self.progress.append(p)
                 seen.add(p["batchId"])
 
-    def run_to_end(self, result: DataFrame, end_row: dict, end_schema: T.StructType,
+    def run_to_end(self, result: DataFrame, end_row, end_schema: T.StructType,
                    partition_by: list[str] | None = None) -> DataFrame:
         """Run the query over all input, close all state, stop, and return
         the output read back from the sink."""

@@ -3,13 +3,14 @@ checkpoint, and checked against the batch jobs."""
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from kestrel.functions import parsing
 from kestrel.plans import monitoring as batch
 from kestrel.sources.tables import read_table
 from kestrel.streaming import monitoring as S
-from kestrel.streaming.replay import END_OF_INPUT_SECONDS, PANDAS_END_OF_INPUT_SECONDS, Replay
+from kestrel.streaming.replay import END_OF_INPUT_SECONDS, Replay
 
 
 def feed(spark, tmp, name, table, order_col, build, end_row, chunks=3, restart_after=None):
@@ -70,14 +71,13 @@ def test_login_pairs_stream_equals_batch(spark, sf0001, tmp_path):
     assert same(out, batch.login_fail_alerts(spark, sf0001), cols)
 
 
-def test_order_stream_equals_batch_and_clears_state(spark, sf0001, tmp_path):
+@pytest.mark.parametrize("method", ["join", "state"])
+def test_order_stream_equals_batch(spark, sf0001, tmp_path, method):
     orders, _ = parsing.parse_orders(read_table(spark, sf0001, "order_events"))
     orders = orders.where(F.col("status").isin("1", "2"))
-    out = feed(spark, str(tmp_path), "orders", orders, "event_time",
-               lambda s: S.stream_judged_orders(s, "15 minutes", "10 minutes"),
-               {"seq": -1, "order_id": "", "status": "end",
-                "event_time": PANDAS_END_OF_INPUT_SECONDS},
-               chunks=3, restart_after=2)
+    out = feed(spark, str(tmp_path), f"orders-{method}", orders, "event_time",
+               lambda s: S.stream_judged_orders(s, "15 minutes", "10 minutes", method),
+               S.order_end_rows(method), chunks=3, restart_after=2)
     expected = batch.judge_creations(
         parsing.parse_orders(read_table(spark, sf0001, "order_events"))[0])
     cols = ["create_seq", "order_id", "create_time", "outcome", "pay_seq", "deadline"]
