@@ -17,8 +17,9 @@ from kestrel.functions.durations import seconds
 
 
 def floor_div(col: Column, divisor: int) -> Column:
-    """Integer floor division that stays exact for any bigint."""
-    return (col - F.pmod(col, F.lit(divisor))).__truediv__(F.lit(divisor)).cast("bigint")
+    """Integer floor division: the value minus its non-negative remainder is
+    an exact multiple of ``divisor``, so the division below is exact."""
+    return ((col - F.pmod(col, F.lit(divisor))) / F.lit(divisor)).cast("bigint")
 
 
 def pane_counts(df: DataFrame, key: str, ts: str, slide) -> DataFrame:
@@ -39,9 +40,10 @@ def sliding_counts(df: DataFrame, key: str, ts: str, size, slide,
     if width % step:
         raise ValueError("window size must be a whole number of slides")
     per_pane = pane_counts(df, key, ts, step)
-    ends = F.transform(F.sequence(F.lit(1), F.lit(width // step)),
-                       lambda i: ((F.col("pane") + i) * F.lit(step)).cast("bigint"))
-    spread = per_pane.select(F.col(key), F.col("n"), F.explode(ends).alias("window_end"))
+    # Pane p lies in the windows ending at (p + 1) * step ... (p + k) * step.
+    later = F.sequence(F.col("pane") + 1, F.col("pane") + F.lit(width // step))
+    spread = per_pane.select(F.col(key), F.col("n"), F.explode(later).alias("_end_pane")) \
+        .select(key, "n", (F.col("_end_pane") * F.lit(step)).alias("window_end"))
     return (spread.groupBy("window_end", key)
                   .agg(F.sum("n").cast("bigint").alias(count_col)))
 
