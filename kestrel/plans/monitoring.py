@@ -261,10 +261,16 @@ def order_outcome_split(spark: SparkSession, tables_dir: str, within="15 minutes
 
 
 def format_double(col) -> F.Column:
-    """Shortest text that reads back to the same double, with at least one
-    digit after the point ('295.0', '42.5'), or 'null'."""
+    """Shortest text that reads back to the same double, in plain decimal
+    notation with at least one digit after the point ('295.0', '42.5',
+    '12000000.0'), or 'null'."""
     text = col.cast("string")
-    plain = F.when(text.rlike(r"[eE]"), F.format_number(col, 20)).otherwise(text)
+    # Spark writes very large or small values with an exponent; the same
+    # digits are spelled out through an exact decimal, then trailing zeros
+    # are trimmed back to one digit after the point.
+    spelled = text.try_cast("decimal(38,18)").cast("string")
+    trimmed = F.regexp_replace(F.regexp_replace(spelled, r"0+$", ""), r"\.$", ".0")
+    plain = F.when(text.rlike("[eE]") & spelled.isNotNull(), trimmed).otherwise(text)
     return F.coalesce(plain, F.lit("null"))
 
 
