@@ -99,3 +99,30 @@ def test_late_rows_are_dropped_not_miscounted(spark, tmp_path):
     got = {(r.window_end, r.item_id): r.view_count for r in out.collect()}
     assert got[(1020, 7)] == 2 and got[(100020, 8)] == 1
     assert (1080, 9) not in got
+
+
+def test_etl_stream_restarts_from_checkpoint(spark, sf0001, tmp_path):
+    from kestrel.plans import etl
+    from kestrel.streaming.etl import LastGoodLookup, parquet_batches, start_etl_stream
+
+    messages = read_table(spark, sf0001, "measurement_messages").orderBy("msg_offset").collect()
+    schema = read_table(spark, sf0001, "measurement_messages").schema
+    topic = str(tmp_path / "topic")
+    ck, out = str(tmp_path / "etl-ck"), str(tmp_path / "etl-out")
+    lookup = LastGoodLookup(spark, lambda: read_table(spark, sf0001, "area_snapshots"))
+    half = len(messages) // 2
+
+    def run():
+        stream = spark.readStream.schema(schema).parquet(topic)
+        q = start_etl_stream(spark, stream, lookup, ck, parquet_batches(out),
+                             {"availableNow": True})
+        q.awaitTermination()
+
+    spark.createDataFrame(messages[:half], schema).write.mode("append").parquet(topic)
+    run()
+    spark.createDataFrame(messages[half:], schema).write.mode("append").parquet(topic)
+    run()
+    got = spark.read.parquet(out).where(F.col("route") == "element").select(*etl.OUTPUT_COLUMNS)
+    want = etl.etl_flatten_enrich(spark, sf0001)
+    assert got.count() == want.count()
+    assert got.select("msg_offset", "element_index").distinct().count() == want.count()
