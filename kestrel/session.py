@@ -10,11 +10,14 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC event times and adaptive execution, which
 # coalesces small shuffle partitions, splits skewed join partitions and turns
-# joins with a small measured side into broadcast joins at run time.
+# joins with a small measured side into broadcast joins at run time.  The
+# window jobs multiply rows after a shuffle (one pane feeds every window that
+# holds it), so coalescing keeps partitions small to stay parallel.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.localShuffleReader.enabled": "true",
     "spark.ui.enabled": "false",
