@@ -61,9 +61,23 @@ class Replay:
         self.spark.createDataFrame(values, schema).write.mode("append").parquet(self.control)
 
     def start(self, result: DataFrame, partition_by: list[str] | None = None,
-              trigger: dict | None = None, query_name: str | None = None) -> StreamingQuery:
-        writer = (result.writeStream.format("parquet").outputMode("append")
-                  .option("path", self.output).option("checkpointLocation", self.checkpoint))
+              trigger: dict | None = None, query_name: str | None = None,
+              per_batch=None) -> StreamingQuery:
+        """Start the query.  Rows go to a Parquet file sink, or, with
+        ``per_batch``, each micro-batch is transformed by it as a batch
+        DataFrame and written to ``<output>/batch=<id>`` (rewritten if the
+        batch is replayed, so output stays exactly once)."""
+        if per_batch is not None:
+            output = self.output
+
+            def write(batch: DataFrame, batch_id: int) -> None:
+                per_batch(batch).write.mode("overwrite").parquet(f"{output}/batch={batch_id}")
+
+            writer = (result.writeStream.outputMode("append").foreachBatch(write)
+                      .option("checkpointLocation", self.checkpoint))
+        else:
+            writer = (result.writeStream.format("parquet").outputMode("append")
+                      .option("path", self.output).option("checkpointLocation", self.checkpoint))
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         if trigger:
@@ -82,10 +96,10 @@ class Replay:
                 seen.add(p["batchId"])
 
     def run_to_end(self, result: DataFrame, end_row, end_schema: T.StructType,
-                   partition_by: list[str] | None = None) -> DataFrame:
+                   partition_by: list[str] | None = None, per_batch=None) -> DataFrame:
         """Run the query over all input, close all state, stop, and return
         the output read back from the sink."""
-        query = self.start(result, partition_by, query_name=None)
+        query = self.start(result, partition_by, per_batch=per_batch)
         try:
             self.drain(query)
             self.end_input(end_row, end_schema)

@@ -13,7 +13,8 @@ from kestrel.streaming import monitoring as S
 from kestrel.streaming.replay import END_OF_INPUT_SECONDS, Replay
 
 
-def feed(spark, tmp, name, table, order_col, build, end_row, chunks=3, restart_after=None):
+def feed(spark, tmp, name, table, order_col, build, end_row, chunks=3, restart_after=None,
+         per_batch=None):
     """Send ``table`` in ``chunks`` micro-batches ordered by ``order_col``
     through ``build(stream)``, optionally stopping and restarting the query
     from its checkpoint, then end the input.  Returns the sink's rows."""
@@ -26,7 +27,7 @@ def feed(spark, tmp, name, table, order_col, build, end_row, chunks=3, restart_a
 
     def start():
         stream = replay.with_end_marker(spark.readStream.schema(schema).parquet(inbox))
-        return replay.start(build(stream))
+        return replay.start(build(stream), per_batch=per_batch)
 
     query = start()
     for i in range(chunks):
@@ -58,6 +59,17 @@ def test_ranking_stream_equals_batch_in_several_batches(spark, sf0001, tmp_path)
     assert same(out, batch.hot_items(spark, sf0001), cols)
 
 
+def test_batch_ranked_stream_equals_batch(spark, sf0001, tmp_path):
+    cols = ["window_end", "rank", "url", "view_count"]
+    rows, _ = parsing.parse_access_log(read_table(spark, sf0001, "access_lines"))
+    out = feed(spark, str(tmp_path), "urls", rows, "event_time",
+               lambda s: S.stream_window_counts(s, "url", "event_time", "10 minutes",
+                                                "5 seconds", "15 minutes"),
+               {"line_no": -1, "url": "", "event_time": END_OF_INPUT_SECONDS},
+               chunks=3, restart_after=1, per_batch=S.rank_closed_windows("url", 3))
+    assert same(out, batch.hot_urls(spark, sf0001), cols)
+
+
 def test_login_pairs_stream_equals_batch(spark, sf0001, tmp_path):
     cols = ["username", "first_seq", "first_time", "first_ip", "second_seq", "second_time",
             "second_ip"]
