@@ -62,6 +62,9 @@ def work_dir(spark: SparkSession) -> str:
     existing = sc.getCheckpointDir()
     if existing:
         return existing.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder on storage every executor "
+                         "can reach; kestrel writes checkpoints and intermediates there")
     local = tempfile.mkdtemp(prefix="kestrel-work-")
     sc.setCheckpointDir(local)
     return sc.getCheckpointDir().rstrip("/")
