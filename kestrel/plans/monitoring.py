@@ -447,3 +447,65 @@ SELECT u.seq, 'orderId=' || u.order_id
   || coalesce(CAST(u.price AS VARCHAR), 'null') || ')' AS notice
 FROM ({UNPAID_ORDERS_SQL}) u JOIN order_events o ON o.seq = u.seq
 """
+
+
+# ---------------------------------------------------------------- funnels
+
+
+def category_funnel(behavior: DataFrame) -> DataFrame:
+    """Per category and UTC day (``day_start`` in epoch seconds): views,
+    carts, favorites and purchases (exact behavior values, every row
+    counted) and purchases per view."""
+    day = F.col("ts") - F.pmod(F.col("ts"), F.lit(86400))
+    counted = behavior.where(F.col("category_id").isNotNull()).groupBy(
+        "category_id", day.alias("day_start")).agg(
+        *[F.count_if(F.col("behavior") == b).cast("bigint").alias(name)
+          for b, name in (("pv", "views"), ("cart", "carts"), ("fav", "favorites"),
+                          ("buy", "purchases"))])
+    return counted.withColumn(
+        "purchase_rate",
+        F.when(F.col("views") > 0, F.col("purchases") / F.col("views")))
+
+
+def category_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily view-to-purchase funnel per category."""
+    return category_funnel(read_table(spark, tables_dir, "behavior_events"))
+
+
+def hourly_payment_rate(judged: DataFrame) -> DataFrame:
+    """Per UTC hour of creation: creations, those paid in time, the paid
+    share and the mean and longest wait of the paid ones."""
+    hour = (F.col("create_time") - F.pmod(F.col("create_time"), F.lit(3600))).alias("hour_start")
+    return judged.groupBy(hour).agg(
+        F.count(F.lit(1)).alias("creations"),
+        F.count_if(F.col("outcome") == "paid").cast("bigint").alias("paid"),
+        F.avg("wait_seconds").alias("mean_wait_seconds"),
+        F.max("wait_seconds").alias("max_wait_seconds"),
+    ).withColumn("paid_share", F.col("paid") / F.col("creations"))
+
+
+def order_payment_rate(spark: SparkSession, tables_dir: str, within="15 minutes") -> DataFrame:
+    """How many order creations of each hour were paid in time, and how fast."""
+    return hourly_payment_rate(judge_creations(parse_orders(spark, tables_dir), within))
+
+
+CATEGORY_CONVERSION_SQL = """
+SELECT category_id, ts - ts % 86400 AS day_start,
+       count(*) FILTER (WHERE behavior = 'pv') AS views,
+       count(*) FILTER (WHERE behavior = 'cart') AS carts,
+       count(*) FILTER (WHERE behavior = 'fav') AS favorites,
+       count(*) FILTER (WHERE behavior = 'buy') AS purchases,
+       CASE WHEN count(*) FILTER (WHERE behavior = 'pv') > 0
+            THEN count(*) FILTER (WHERE behavior = 'buy')
+                 / count(*) FILTER (WHERE behavior = 'pv') END AS purchase_rate
+FROM behavior_events WHERE category_id IS NOT NULL
+GROUP BY 1, 2
+"""
+
+ORDER_PAYMENT_RATE_SQL = f"""
+SELECT create_time - create_time % 3600 AS hour_start, count(*) AS creations,
+       count(*) FILTER (WHERE pay_seq IS NOT NULL) AS paid,
+       avg(wait_seconds) AS mean_wait_seconds, max(wait_seconds) AS max_wait_seconds,
+       count(*) FILTER (WHERE pay_seq IS NOT NULL) / count(*) AS paid_share
+FROM ({ORDER_MATCHES_SQL}) GROUP BY 1
+"""

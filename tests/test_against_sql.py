@@ -27,6 +27,8 @@ BATCH = [
     (monitoring.paid_orders, monitoring.PAID_ORDERS_SQL),
     (monitoring.order_outcome_split, monitoring.ORDER_OUTCOME_SPLIT_SQL),
     (monitoring.timeout_report, monitoring.TIMEOUT_REPORT_SQL),
+    (monitoring.category_conversion, monitoring.CATEGORY_CONVERSION_SQL),
+    (monitoring.order_payment_rate, monitoring.ORDER_PAYMENT_RATE_SQL),
     (enrollment.scored_higher, enrollment.SCORED_HIGHER_SQL),
     (enrollment.scored_lower, enrollment.SCORED_LOWER_SQL),
     (enrollment.average_at_least, enrollment.AVERAGE_AT_LEAST_SQL),
