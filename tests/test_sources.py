@@ -59,3 +59,15 @@ def test_single_file_and_folder_stream_paths(spark, tmp_path):
     q.stop()
     assert spark.table("glob_check").agg(F.sum("id")).collect()[0][0] == 3
     assert exact_glob("/a/b.parquet/") == "/a/b.parque[t]" and os.sep == "/"
+
+
+def test_behavior_lines_as_a_stream(spark, tmp_path):
+    from kestrel.sources.text import read_lines
+    folder = tmp_path / "lines"
+    folder.mkdir()
+    (folder / "a.csv").write_text("1,77,7,pv,1740960005\n1,77,7,pv,1740960006\n")
+    rows, _ = parse_behavior_lines(read_lines(spark, str(folder), streaming=True))
+    q = rows.writeStream.format("memory").queryName("lines_check").start()
+    q.processAllAvailable()
+    q.stop()
+    assert spark.table("lines_check").count() == 2

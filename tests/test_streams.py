@@ -138,3 +138,15 @@ def test_etl_stream_restarts_from_checkpoint(spark, sf0001, tmp_path):
     want = etl.etl_flatten_enrich(spark, sf0001)
     assert got.count() == want.count()
     assert got.select("msg_offset", "element_index").distinct().count() == want.count()
+
+
+def test_split_in_storage_order_keeps_rows_in_order(spark, tmp_path):
+    from kestrel.streaming.late import split_in_storage_order
+    src = str(tmp_path / "ordered")
+    spark.range(1000).coalesce(1).write.parquet(src)
+    out = split_in_storage_order(spark.read.parquet(src), 4, str(tmp_path / "chunks"))
+    spans = sorted(tuple(r) for r in spark.read.parquet(out).groupBy("_chunk")
+                   .agg(F.min("id"), F.max("id"), F.count("id")).collect())
+    assert [s[0] for s in spans] == [0, 1, 2, 3]
+    assert all(a[2] < b[1] for a, b in zip(spans, spans[1:]))
+    assert sum(s[3] for s in spans) == 1000
