@@ -321,7 +321,7 @@ def enrollment_script(spark: SparkSession, tables_dir: str, database: str = "enr
     return summary
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------ results as SQL
 # DuckDB statements over the raw tables, registered as views under their
 # names, stating what each job returns with its default parameters.
 

@@ -216,7 +216,7 @@ def exam_report(spark: SparkSession, tables_dir: str, show: bool = False) -> Dat
     return summary
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------ results as SQL
 # DuckDB statements over the raw exam_sheet table, stating what each job
 # returns with its default parameters.
 

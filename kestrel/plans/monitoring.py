@@ -294,7 +294,7 @@ def timeout_report(spark: SparkSession, tables_dir: str, within="15 minutes") ->
     return format_timeout(unpaid, read_table(spark, tables_dir, "order_events"), within)
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------ results as SQL
 # DuckDB statements over the raw tables, registered as views under their
 # names, that state what each job above returns.  The tests compare the jobs
 # with them.
