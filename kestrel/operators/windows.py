@@ -4,8 +4,8 @@ Windows are epoch-aligned, cover ``[start, end)`` and start every ``slide``
 seconds; ``size`` must be a whole number of slides.  Instead of copying every
 row into all ``size / slide`` windows it belongs to, rows are first counted
 per key and slide-long pane (a partial-plus-final aggregate, so a hot key is
-combined map-side before any shuffle), and only the pane counts are spread
-over the windows that contain them ("no pane, no gain").
+combined map-side before any shuffle), and window counts are read off the
+sorted pane counts ("no pane, no gain").
 """
 
 from __future__ import annotations
@@ -30,22 +30,48 @@ def pane_counts(df: DataFrame, key: str, ts: str, slide) -> DataFrame:
 
 
 def sliding_counts(df: DataFrame, key: str, ts: str, size, slide,
-                   count_col: str = "view_count") -> DataFrame:
+                   count_col: str = "view_count", block_panes: int = 4096) -> DataFrame:
     """Count rows per key in every sliding window that holds one.
 
     Returns ``window_end, <key>, <count_col>`` with ``window_end`` in epoch
     seconds.  Windows and keys without rows give no row.
+
+    Rows are first counted per key and pane.  Each window end is then
+    produced once, from the key's last pane before it: a pane ``p`` whose
+    next pane is ``q`` produces the ends ``p+1 .. min(q, p+k)`` (in panes,
+    ``k = size / slide``), and a window's count is the sum of the key's panes
+    in its last ``k`` panes, read from a range frame over the sorted panes.
+    No expanded row is aggregated or shuffled.  The panes of a key are
+    processed in blocks of ``block_panes`` (each block also sees the last
+    ``k - 1`` panes of the block before), so one busy key is spread over many
+    tasks.
     """
     width, step = seconds(size), seconds(slide)
     if width % step:
         raise ValueError("window size must be a whole number of slides")
+    k = width // step
+    block_panes = max(block_panes, k)
     per_pane = pane_counts(df, key, ts, step)
-    # Pane p lies in the windows ending at (p + 1) * step ... (p + k) * step.
-    later = F.sequence(F.col("pane") + 1, F.col("pane") + F.lit(width // step))
-    spread = per_pane.select(F.col(key), F.col("n"), F.explode(later).alias("_end_pane")) \
-        .select(key, "n", (F.col("_end_pane") * F.lit(step)).alias("window_end"))
-    return (spread.groupBy("window_end", key)
-                  .agg(F.sum("n").cast("bigint").alias(count_col)))
+    block = floor_div(F.col("pane"), block_panes)
+    next_block = floor_div(F.col("pane") + (k - 1), block_panes)
+    own = per_pane.select(key, "pane", "n", block.alias("_block"))
+    halo = per_pane.where(next_block != block).select(key, "pane", "n", next_block.alias("_block"))
+    ordered = Window.partitionBy(key, "_block").orderBy("pane")
+    framed = own.unionByName(halo).select(
+        key, "pane", "n", "_block",
+        F.collect_list(F.struct("pane", "n")).over(ordered.rangeBetween(-(k - 1), 0))
+         .alias("_recent"),
+        F.lead("pane").over(ordered).alias("_next"))
+    first_end = F.greatest(F.col("pane") + 1, F.col("_block") * block_panes + 1)
+    last_end = F.least(F.col("pane") + k, F.coalesce(F.col("_next"), F.col("pane") + k),
+                       (F.col("_block") + 1) * block_panes)
+    spans = framed.where(first_end <= last_end).select(
+        key, "n", "_recent", F.explode(F.sequence(first_end, last_end)).alias("_end"))
+    in_window = F.aggregate(F.filter("_recent", lambda x: x["pane"] >= F.col("_end") - k),
+                            F.lit(0).cast("bigint"), lambda acc, x: acc + x["n"])
+    count = F.when(F.size("_recent") == 1, F.col("n")).otherwise(in_window)
+    return spans.select((F.col("_end") * F.lit(step)).cast("bigint").alias("window_end"), key,
+                        count.cast("bigint").alias(count_col))
 
 
 def top_n(df: DataFrame, group: str, metric: str, key: str, n: int,
