@@ -91,11 +91,11 @@ def top_n_collected(df: DataFrame, group, metric: str, key: str, n: int,
                     rank_col: str = "rank", buckets: int = 0) -> DataFrame:
     """The same ranking without a window function, for streaming plans.
 
-    Each group's candidates are reduced to the best ``n`` with a bounded
-    array (sorted by descending metric, then key).  With ``buckets`` > 0 the
-    keys are first split by hash into that many buckets and the top ``n`` is
-    taken per bucket, so no single aggregation buffer has to hold all keys of
-    a group.
+    Each group's candidates are collected, sorted by descending metric then
+    key, and cut to the best ``n``.  With ``buckets`` > 0 the keys are first
+    split by hash into that many buckets and the top ``n`` is taken per
+    bucket, so an aggregation buffer holds the keys of one bucket, and the
+    final per-group buffer at most ``n * buckets`` candidates.
     """
     groups = [group] if isinstance(group, str) else list(group)
     cand = F.struct((-F.col(metric)).alias("neg"), F.col(key).alias("k"),
@@ -105,8 +105,6 @@ def top_n_collected(df: DataFrame, group, metric: str, key: str, n: int,
                 .agg(F.slice(F.array_sort(F.collect_list(cand)), 1, n).alias("_best"))
                 .select(*groups, F.explode("_best").alias("_c"))
                 .select(*groups, F.col("_c.k").alias(key), F.col("_c.m").alias(metric)))
-        cand = F.struct((-F.col(metric)).alias("neg"), F.col(key).alias("k"),
-                        F.col(metric).alias("m"))
     best = (df.groupBy(*groups)
               .agg(F.slice(F.array_sort(F.collect_list(cand)), 1, n).alias("_best")))
     return best.select(*groups, F.posexplode("_best").alias("_pos", "_c")).select(
