@@ -4,6 +4,7 @@ checkpoint, and checked against the batch jobs."""
 import os
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from kestrel.functions import parsing
@@ -150,3 +151,20 @@ def test_split_in_storage_order_keeps_rows_in_order(spark, tmp_path):
     assert [s[0] for s in spans] == [0, 1, 2, 3]
     assert all(a[2] < b[1] for a, b in zip(spans, spans[1:]))
     assert sum(s[3] for s in spans) == 1000
+
+
+@pytest.mark.parametrize("method", ["join", "state"])
+def test_order_stream_in_arrival_order(spark, sf0001, tmp_path, method):
+    # Arrival (seq) order is mostly but not strictly time order; in this
+    # table no row is later than the ten-minute delay, so nothing may be lost.
+    parsed, _ = parsing.parse_orders(read_table(spark, sf0001, "order_events"))
+    orders = parsed.where(F.col("status").isin("1", "2"))
+    newest = Window.orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
+    lag = orders.select(F.max("event_time").over(newest).alias("m"), "event_time")
+    assert lag.where(F.col("m") - F.col("event_time") > 600).count() == 0
+    out = feed(spark, str(tmp_path), f"arrival-{method}", orders, "seq",
+               lambda s: S.stream_judged_orders(s, "15 minutes", "10 minutes", method),
+               S.order_end_rows(method), chunks=4)
+    expected = batch.judge_creations(parsed)
+    cols = ["create_seq", "order_id", "create_time", "outcome", "pay_seq", "deadline"]
+    assert same(out, expected, cols)
