@@ -34,24 +34,35 @@ def sliding_counts(df: DataFrame, key: str, ts: str, size, slide,
     """Count rows per key in every sliding window that holds one.
 
     Returns ``window_end, <key>, <count_col>`` with ``window_end`` in epoch
-    seconds.  Windows and keys without rows give no row.
-
-    Rows are first counted per key and pane.  Each window end is then
-    produced once, from the key's last pane before it: a pane ``p`` whose
-    next pane is ``q`` produces the ends ``p+1 .. min(q, p+k)`` (in panes,
-    ``k = size / slide``), and a window's count is the sum of the key's panes
-    in its last ``k`` panes, read from a range frame over the sorted panes.
-    No expanded row is aggregated or shuffled.  The panes of a key are
-    processed in blocks of ``block_panes`` (each block also sees the last
-    ``k - 1`` panes of the block before), so one busy key is spread over many
-    tasks.
+    seconds.  Windows and keys without rows give no row.  Rows are first
+    counted per key and pane, then :func:`windows_from_panes` reads each
+    window's count off the sorted pane counts.
+    """
+    step = seconds(slide)
+    return windows_from_panes(pane_counts(df, key, ts, step), key, size, step,
+                              count_col=count_col, block_panes=block_panes)
+
+
+def windows_from_panes(per_pane: DataFrame, key: str, size, slide,
+                       count_col: str = "view_count", block_panes: int = 4096,
+                       first_end=None, last_end=None) -> DataFrame:
+    """Window counts from ``key, pane, n`` pane counts.
+
+    Each window end is produced once, from the key's last pane before it: a
+    pane ``p`` whose next pane is ``q`` produces the ends ``p+1 .. min(q, p+k)``
+    (in panes, ``k = size / slide``), and a window's count is the sum of the
+    key's panes in its last ``k`` panes, read from a range frame over the
+    sorted panes.  No row is copied into every window it belongs to and then
+    re-aggregated.  The panes of a key are processed in blocks of
+    ``block_panes`` (each block also sees the last ``k - 1`` panes of the
+    block before), so one busy key is spread over many tasks.  With
+    ``first_end`` / ``last_end`` (in panes) only those window ends are made.
     """
     width, step = seconds(size), seconds(slide)
     if width % step:
         raise ValueError("window size must be a whole number of slides")
     k = width // step
     block_panes = max(block_panes, k)
-    per_pane = pane_counts(df, key, ts, step)
     block = floor_div(F.col("pane"), block_panes)
     next_block = floor_div(F.col("pane") + (k - 1), block_panes)
     own = per_pane.select(key, "pane", "n", block.alias("_block"))
@@ -62,11 +73,15 @@ def sliding_counts(df: DataFrame, key: str, ts: str, size, slide,
         F.collect_list(F.struct("pane", "n")).over(ordered.rangeBetween(-(k - 1), 0))
          .alias("_recent"),
         F.lead("pane").over(ordered).alias("_next"))
-    first_end = F.greatest(F.col("pane") + 1, F.col("_block") * block_panes + 1)
-    last_end = F.least(F.col("pane") + k, F.coalesce(F.col("_next"), F.col("pane") + k),
-                       (F.col("_block") + 1) * block_panes)
-    spans = framed.where(first_end <= last_end).select(
-        key, "n", "_recent", F.explode(F.sequence(first_end, last_end)).alias("_end"))
+    lo = F.greatest(F.col("pane") + 1, F.col("_block") * block_panes + 1)
+    hi = F.least(F.col("pane") + k, F.coalesce(F.col("_next"), F.col("pane") + k),
+                 (F.col("_block") + 1) * block_panes)
+    if first_end is not None:
+        lo = F.greatest(lo, F.lit(first_end))
+    if last_end is not None:
+        hi = F.least(hi, F.lit(last_end))
+    spans = framed.where(lo <= hi).select(
+        key, "n", "_recent", F.explode(F.sequence(lo, hi)).alias("_end"))
     in_window = F.aggregate(F.filter("_recent", lambda x: x["pane"] >= F.col("_end") - k),
                             F.lit(0).cast("bigint"), lambda acc, x: acc + x["n"])
     count = F.when(F.size("_recent") == 1, F.col("n")).otherwise(in_window)

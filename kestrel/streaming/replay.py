@@ -61,12 +61,16 @@ class Replay:
 
     def start(self, result: DataFrame, partition_by: list[str] | None = None,
               trigger: dict | None = None, query_name: str | None = None,
-              per_batch=None) -> StreamingQuery:
-        """Start the query.  Rows go to a Parquet file sink, or, with
+              per_batch=None, sink=None) -> StreamingQuery:
+        """Start the query.  Rows go to a Parquet file sink; with
         ``per_batch``, each micro-batch is transformed by it as a batch
         DataFrame and written to ``<output>/batch=<id>`` (rewritten if the
-        batch is replayed, so output stays exactly once)."""
-        if per_batch is not None:
+        batch is replayed, so output stays exactly once); with ``sink``,
+        ``sink(batch, batch_id)`` handles each micro-batch itself."""
+        if sink is not None:
+            writer = (result.writeStream.outputMode("append").foreachBatch(sink)
+                      .option("checkpointLocation", self.checkpoint))
+        elif per_batch is not None:
             output = self.output
 
             def write(batch: DataFrame, batch_id: int) -> None:
@@ -95,10 +99,11 @@ class Replay:
                 seen.add(p["batchId"])
 
     def run_to_end(self, result: DataFrame, end_row, end_schema: T.StructType,
-                   partition_by: list[str] | None = None, per_batch=None) -> DataFrame:
+                   partition_by: list[str] | None = None, per_batch=None,
+                   sink=None) -> DataFrame:
         """Run the query over all input, close all state, stop, and return
         the output read back from the sink."""
-        query = self.start(result, partition_by, per_batch=per_batch)
+        query = self.start(result, partition_by, per_batch=per_batch, sink=sink)
         try:
             self.drain(query)
             self.end_input(end_row, end_schema)

@@ -15,7 +15,7 @@ from kestrel.streaming.replay import END_OF_INPUT_SECONDS, Replay
 
 
 def feed(spark, tmp, name, table, order_col, build, end_row, chunks=3, restart_after=None,
-         per_batch=None):
+         per_batch=None, sink=None):
     """Send ``table`` in ``chunks`` micro-batches ordered by ``order_col``
     through ``build(stream)``, optionally stopping and restarting the query
     from its checkpoint, then end the input.  Returns the sink's rows."""
@@ -28,7 +28,8 @@ def feed(spark, tmp, name, table, order_col, build, end_row, chunks=3, restart_a
 
     def start():
         stream = replay.with_end_marker(spark.readStream.schema(schema).parquet(inbox))
-        return replay.start(build(stream), per_batch=per_batch)
+        return replay.start(build(stream), per_batch=per_batch,
+                            sink=sink(replay) if sink else None)
 
     query = start()
     for i in range(chunks):
@@ -71,6 +72,19 @@ def test_batch_ranked_stream_equals_batch(spark, sf0001, tmp_path):
     assert same(out, batch.hot_urls(spark, sf0001), cols)
 
 
+def test_pane_table_ranking_equals_batch(spark, sf0001, tmp_path):
+    cols = ["window_end", "rank", "item_id", "view_count"]
+    table = read_table(spark, sf0001, "behavior_events").where(F.col("behavior") == "pv")
+    end = {"user_id": -1, "item_id": -1, "behavior": "pv", "ts": END_OF_INPUT_SECONDS}
+    tick = END_OF_INPUT_SECONDS - 3600 - 2 * 3600
+    out = feed(spark, str(tmp_path), "panes", table, "ts",
+               lambda s: S.stream_pane_counts(s, "item_id", "ts", "5 minutes", "1 hour"),
+               [end, {**end, "ts": tick}], chunks=4, restart_after=2,
+               sink=lambda replay: S.PaneTableRanking(replay.checkpoint + "-panes", replay.output,
+                                                      "item_id", "60 minutes", "5 minutes", 3))
+    assert same(out.where(F.col("window_end") < tick), batch.hot_items(spark, sf0001), cols)
+
+
 def test_login_pairs_stream_equals_batch(spark, sf0001, tmp_path):
     cols = ["username", "first_seq", "first_time", "first_ip", "second_seq", "second_time",
             "second_ip"]
