@@ -1,7 +1,9 @@
 """Catalog tables: create a database, recreate typed tables and load them.
 
-Tables are managed tables in the session's warehouse, so dropping one also
-removes its files and a reload replaces rather than doubles its rows.
+A recreated table gets a new, empty folder (under the work folder unless a
+location is given), so a reload replaces rather than doubles its rows, even
+when a catalog that does not outlive the session has forgotten a table whose
+files are still there.
 """
 
 from __future__ import annotations
@@ -9,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from kestrel.session import fresh_path
+
 
 def _quote(name: str) -> str:
     return ".".join(f"`{part}`" for part in name.split("."))
@@ -21,11 +25,13 @@ def use_database(spark: SparkSession, name: str) -> None:
 
 
 def recreate_table(spark: SparkSession, name: str, schema: T.StructType,
-                   fmt: str = "parquet") -> None:
-    """Drop the table if it exists and create it empty with ``schema``."""
+                   fmt: str = "parquet", location: str | None = None) -> None:
+    """Drop the table if it exists and create it empty with ``schema`` in a
+    new folder."""
     spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-    spark.sql(f"CREATE TABLE {_quote(name)} ({columns}) USING {fmt}")
+    where = location or fresh_path(spark, f"table-{name}")
+    spark.sql(f"CREATE TABLE {_quote(name)} ({columns}) USING {fmt} LOCATION '{where}'")
 
 
 def load_table(spark: SparkSession, name: str, rows: DataFrame) -> None:
