@@ -44,7 +44,7 @@ def _is_iban(match: Column) -> Column:
         code = F.ascii(c)
         return F.when(code >= 65, (rest * 100 + code - 55) % 97).otherwise((rest * 10 + code - 48) % 97)
 
-    return F.length(bare).between(15, 34) & (F.aggregate(F.split(moved, "(?!^)"), F.lit(0), digit) == 1)
+    return F.length(bare).between(15, 34) & (F.aggregate(F.array_remove(F.split(moved, ""), ""), F.lit(0), digit) == 1)
 
 
 class Kind(NamedTuple):
