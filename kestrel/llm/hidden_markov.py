@@ -239,8 +239,12 @@ def classes_of(codes: bytes) -> np.ndarray:
 def train(encoded: DataFrame, tokens: np.ndarray, passes: int = 2) -> Model:
     """Baum-Welch over every training text, from a start that a few texts give."""
     texts = encoded.where(F.col("codes").isNotNull() & ~F.col("held_out"))
-    few = (texts.where(F.octet_length("codes") <= START_BYTES)
-           .orderBy(F.xxhash64("codes")).select("codes").limit(START_TEXTS).collect())
+    # The class of text ends counts the texts; a share of them by hash keeps what tasks send small.
+    share = min(1.0, 4 * START_TEXTS / max(tokens[CLASSES], 1))
+    mix = F.xxhash64("doc_id", "codes")
+    few = (texts.where((F.octet_length("codes") <= START_BYTES)
+                       & (F.pmod(mix, F.lit(1_000_000_000)) < int(share * 1_000_000_000)))
+           .orderBy(mix).select("codes").limit(START_TEXTS).collect())
     model = starting_model([classes_of(r.codes) for r in few], tokens)
     names = [f"s{i}" for i in range(len(model.start))]
     for _ in range(passes):
