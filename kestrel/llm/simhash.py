@@ -95,24 +95,28 @@ class Shard:
             self.group[i] = i = self.group[self.group[i]]
         return i
 
-    def _link(self, a: np.ndarray, b: np.ndarray) -> None:
-        for x, y in zip(a.tolist(), b.tolist()):
-            p, q = self._root(x), self._root(y)
+    def _link(self, a: np.ndarray, b: int) -> None:
+        """Join each of ``a`` with ``b``; those known to belong together cost nothing more."""
+        apart = a[self.group[a] != self.group[b]]
+        for x in apart.tolist():
+            p, q = self._root(x), self._root(b)
             if p != q:
                 self.group[max(p, q)] = min(p, q)
-                self.links.append((x, y))
+                self.links.append((x, b))
+        while len(apart) and (self.group != (above := self.group[self.group])).any():
+            self.group = above
 
     def _search(self, nodes: np.ndarray, asking: np.ndarray) -> None:
         """Build the subtree of ``nodes`` and send the searches down it at once."""
         if len(nodes) <= LEAF:
             for node in nodes.tolist():
                 near = asking[np.bitwise_count(self.prints[asking] ^ self.prints[node]) <= self.radius]
-                self._link(near, np.full(len(near), node))
+                self._link(near, node)
             return
         top = self.prints[nodes[0]]
         away = np.bitwise_count(self.prints[asking] ^ top).astype(np.int64)
         near = asking[away <= self.radius]
-        self._link(near, np.full(len(near), nodes[0]))
+        self._link(near, int(nodes[0]))
         rest = nodes[1:]
         edge = np.bitwise_count(self.prints[rest] ^ top).astype(np.int64)
         for distance in np.unique(edge).tolist():
