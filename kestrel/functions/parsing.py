@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 # Layout of every time text in the logs.
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
-TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-INTEGER_PATTERN = r"^-?[0-9]+$"
-EPOCH_DIGITS_PATTERN = r"^[0-9]{1,18}$"
+TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+INTEGER_PATTERN = r"^-?[0-9]+\z"
+EPOCH_DIGITS_PATTERN = r"^[0-9]{1,18}\z"
 
 
 def epoch_seconds(text: Column, fmt: str = TIME_FORMAT, pattern: str = TIME_PATTERN) -> Column:

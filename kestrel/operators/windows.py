@@ -17,9 +17,9 @@ from kestrel.functions.durations import seconds
 
 
 def floor_div(col: Column, divisor: int) -> Column:
-    """Integer floor division: the value minus its non-negative remainder is
-    an exact multiple of ``divisor``, so the division below is exact."""
-    return ((col - F.pmod(col, F.lit(divisor))) / F.lit(divisor)).cast("bigint")
+    """Floor division in whole numbers, exact over the full range of a long."""
+    by = F.lit(divisor)
+    return F.call_function("div", col - F.pmod(col, by), by)
 
 
 def pane_counts(df: DataFrame, key: str, ts: str, slide) -> DataFrame:
@@ -100,28 +100,3 @@ def top_n(df: DataFrame, group: str, metric: str, key: str, n: int,
     order = Window.partitionBy(group).orderBy(F.col(metric).desc(), F.col(key).asc())
     return (df.withColumn(rank_col, F.row_number().over(order).cast("bigint"))
               .where(F.col(rank_col) <= n))
-
-
-def top_n_collected(df: DataFrame, group, metric: str, key: str, n: int,
-                    rank_col: str = "rank", buckets: int = 0) -> DataFrame:
-    """The same ranking without a window function, for streaming plans.
-
-    Each group's candidates are collected, sorted by descending metric then
-    key, and cut to the best ``n``.  With ``buckets`` > 0 the keys are first
-    split by hash into that many buckets and the top ``n`` is taken per
-    bucket, so an aggregation buffer holds the keys of one bucket, and the
-    final per-group buffer at most ``n * buckets`` candidates.
-    """
-    groups = [group] if isinstance(group, str) else list(group)
-    cand = F.struct((-F.col(metric)).alias("neg"), F.col(key).alias("k"),
-                    F.col(metric).alias("m"))
-    if buckets:
-        df = (df.groupBy(*groups, F.pmod(F.hash(key), F.lit(buckets)).alias("_bucket"))
-                .agg(F.slice(F.array_sort(F.collect_list(cand)), 1, n).alias("_best"))
-                .select(*groups, F.explode("_best").alias("_c"))
-                .select(*groups, F.col("_c.k").alias(key), F.col("_c.m").alias(metric)))
-    best = (df.groupBy(*groups)
-              .agg(F.slice(F.array_sort(F.collect_list(cand)), 1, n).alias("_best")))
-    return best.select(*groups, F.posexplode("_best").alias("_pos", "_c")).select(
-        *groups, (F.col("_pos") + 1).cast("bigint").alias(rank_col),
-        F.col("_c.k").alias(key), F.col("_c.m").alias(metric))

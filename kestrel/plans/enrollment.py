@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.operators import membership as M
+from kestrel.plans.reports import write_answers
+from kestrel.session import fresh_path
 from kestrel.sources import catalog
 from kestrel.sources.tables import SCHEMAS, read_table
 
@@ -302,23 +304,13 @@ def enrollment_answers(t: Enrollment, teacher: str = "王晨欣", prefix: str =
 
 
 def enrollment_script(spark: SparkSession, tables_dir: str, database: str = "enrollment",
-                      show: bool = False) -> DataFrame:
+                      show: bool = True, output: str | None = None) -> DataFrame:
     """The enrollment script end to end: load the four tables into the
-    catalog, then answer the fifteen questions in order over them.
-
-    Returns one row per question, ``step, question, answer_rows``; with
-    ``show`` each answer is also printed.
-    """
+    catalog, then write and print the answers to the fifteen questions in
+    order.  Returns ``step, question, answer_rows, path``."""
     load_enrollment(spark, Enrollment.from_files(spark, tables_dir), database)
-    t = Enrollment.from_catalog(spark, database)
-    summary = None
-    for step, (question, answer) in enumerate(enrollment_answers(t), start=1):
-        if show:
-            answer.show(truncate=False)
-        part = answer.agg(F.count(F.lit(1)).cast("bigint").alias("answer_rows")).select(
-            F.lit(step).alias("step"), F.lit(question).alias("question"), "answer_rows")
-        summary = part if summary is None else summary.unionByName(part)
-    return summary
+    answers = enrollment_answers(Enrollment.from_catalog(spark, database))
+    return write_answers(spark, answers, output or fresh_path(spark, "enrollment_script"), show)
 
 
 # ------------------------------------------------------------ results as SQL

@@ -2,8 +2,7 @@
 
 The sheet arrives as text; ``age`` and ``score`` are typed with a strict
 integer rule so that scores compare as numbers (100 beats 9).  A person is a
-distinct ``(class_id, name, age, gender)``; the head counts share one
-deduplicated, cached roster.
+distinct ``(class_id, name, age, gender)``.
 """
 
 from __future__ import annotations
@@ -12,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.functions.parsing import strict_int
+from kestrel.plans.reports import write_answers
 from kestrel.session import fresh_path
 from kestrel.sources.catalog import read_delimited
 from kestrel.sources.tables import SCHEMAS, read_table
@@ -45,8 +45,8 @@ def sheet(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def roster(typed: DataFrame) -> DataFrame:
-    """Distinct people; cached for reuse by the head counts."""
-    return typed.select(*PERSON).distinct().cache()
+    """Distinct people."""
+    return typed.select(*PERSON).distinct()
 
 
 def people_by_age(people: DataFrame, pivot: int) -> DataFrame:
@@ -182,9 +182,8 @@ def qualified_averages(spark: SparkSession, tables_dir: str, total: int = 150,
     return strong_rows_with_name_totals(sheet(spark, tables_dir), total, subject, score, age)
 
 
-def exam_answers(typed: DataFrame) -> list[tuple[str, DataFrame]]:
+def exam_answers(typed: DataFrame, people: DataFrame) -> list[tuple[str, DataFrame]]:
     """The report's answers in question order (questions 2 to 23)."""
-    people = roster(typed)
     return [
         ("count_by_age_band", people_by_age(people, 20)),
         ("count_by_gender", people_by(people, "gender")),
@@ -201,19 +200,19 @@ def exam_answers(typed: DataFrame) -> list[tuple[str, DataFrame]]:
     ]
 
 
-def exam_report(spark: SparkSession, tables_dir: str, show: bool = False) -> DataFrame:
-    """The exam report end to end: load the sheet, answer every question in
-    order.  Returns ``step, question, answer_rows``; with ``show`` each
-    answer table is also printed."""
+def exam_report(spark: SparkSession, tables_dir: str, show: bool = True,
+                output: str | None = None) -> DataFrame:
+    """The exam report end to end: load the sheet, then write and print the
+    answer to every question in order.  Returns ``step, question,
+    answer_rows, path``.  The head counts share one roster, which is kept for
+    the run of the report only."""
     typed = exam_sheet_load(spark, tables_dir)
-    summary = None
-    for step, (question, answer) in enumerate(exam_answers(typed), start=1):
-        if show:
-            answer.show(truncate=False)
-        part = answer.agg(F.count(F.lit(1)).cast("bigint").alias("answer_rows")).select(
-            F.lit(step).alias("step"), F.lit(question).alias("question"), "answer_rows")
-        summary = part if summary is None else summary.unionByName(part)
-    return summary
+    people = roster(typed).persist()
+    try:
+        return write_answers(spark, exam_answers(typed, people),
+                             output or fresh_path(spark, "exam_report"), show)
+    finally:
+        people.unpersist()
 
 
 # ------------------------------------------------------------ results as SQL

@@ -73,9 +73,13 @@ def format_ranking(ranked: DataFrame, key: str = "item_id", label: str = "itemId
                            F.col("rank"), F.col(key), F.col("view_count"))
     grouped = ranked.groupBy("window_end").agg(
         F.array_sort(F.collect_list(F.struct("rank", line.alias("line")))).alias("lines"))
-    # Years past 9999 print as plain digits, without a leading '+'.
-    stamp = F.regexp_replace(
-        F.date_format(F.timestamp_seconds("window_end"), "yyyy-MM-dd HH:mm:ss"), r"^\+", "")
+    # The calendar repeats every 400 years, so any window end is rendered from
+    # the same moment of the first such period, also beyond Spark's time range.
+    period = F.lit(146_097 * 86_400)
+    moment = F.timestamp_seconds(F.pmod("window_end", period))
+    year = F.year(moment) + 400 * F.call_function(
+        "div", F.col("window_end") - F.pmod("window_end", period), period)
+    stamp = F.concat(year.cast("string"), F.date_format(moment, "-MM-dd HH:mm:ss"))
     header = F.concat(stamp, F.lit(".0\n"))
     return grouped.select(
         "window_end",
@@ -256,7 +260,7 @@ def order_outcome_split(spark: SparkSession, tables_dir: str, within="15 minutes
     judged = judge_creations(parse_orders(spark, tables_dir), within)
     path = output or fresh_path(spark, "order_outcomes")
     write_outcomes(judged, path)
-    return spark.read.parquet(path).select(
+    return spark.read.schema(judged.schema).parquet(path).select(
         "create_seq", "order_id", "create_time", "outcome", "pay_seq", "deadline")
 
 
@@ -265,13 +269,18 @@ def format_double(col) -> F.Column:
     notation with at least one digit after the point ('295.0', '42.5',
     '12000000.0'), or 'null'."""
     text = col.cast("string")
-    # Spark writes very large or small values with an exponent; the same
-    # digits are spelled out through an exact decimal, then trailing zeros
-    # are trimmed back to one digit after the point.
-    spelled = text.try_cast("decimal(38,18)").cast("string")
-    trimmed = F.regexp_replace(F.regexp_replace(spelled, r"0+$", ""), r"\.$", ".0")
-    plain = F.when(text.rlike("[eE]") & spelled.isNotNull(), trimmed).otherwise(text)
-    return F.coalesce(plain, F.lit("null"))
+    # Spark writes very large and very small values as d.ddE+-n: the same digits
+    # are moved past the point, with zeros where digits are missing.
+    sign = F.when(text.startswith("-"), "-").otherwise("")
+    digits = F.regexp_replace(F.regexp_extract(text, r"^-?([0-9.]+)E", 1), r"\.0?$|\.", "")
+    power = F.regexp_extract(text, r"E(-?[0-9]+)$", 1).try_cast("int")
+    whole = F.greatest(power + 1, F.lit(0))
+    padded = F.rpad(digits, F.greatest(whole, F.length(digits)), "0")
+    rest = F.substring(padded, whole + 1, F.length(padded))
+    plain = F.when(power < 0, F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)) \
+        .otherwise(F.concat(sign, F.substring(padded, F.lit(1), whole), F.lit("."),
+                            F.when(rest == "", "0").otherwise(rest)))
+    return F.coalesce(F.when(text.contains("E"), plain).otherwise(text), F.lit("null"))
 
 
 def format_timeout(unpaid: DataFrame, orders: DataFrame, within="15 minutes") -> DataFrame:

@@ -37,10 +37,8 @@ def build_session(master: str | None = "local[*]", app: str = "kestrel",
                   conf: dict | None = None, large_state: bool = False) -> SparkSession:
     """Create (or reuse) a session with the library's defaults applied.
 
-    ``large_state`` keeps streaming state in RocksDB.  The in-memory default
-    is about twice as fast while state fits in executor memory; the sliding
-    URL ranking holds one state row per open window and URL (120 windows per
-    URL at a five-second slide), so large inputs need RocksDB.
+    ``large_state`` keeps streaming state in RocksDB, for streams whose state
+    outgrows executor memory.  The in-memory default is faster.
     """
     builder = SparkSession.builder.appName(app)
     if master:

@@ -27,10 +27,6 @@ from kestrel.session import fresh_path
 # year 287000) yet still a valid Spark timestamp.
 END_OF_INPUT_SECONDS = 9_000_000_000_000
 
-# The same for streams whose rows pass through pandas, where timestamps are
-# nanoseconds and end in the year 2262: about the year 2255.
-PANDAS_END_OF_INPUT_SECONDS = 9_000_000_000
-
 
 class Replay:
     """Checkpoint, output and control folders of one replayable stream."""

@@ -100,11 +100,22 @@ def test_not_taught_by_is_empty_when_a_score_id_is_null(spark, sf001):
     assert enrollment.names_not_taught_by(spark, sf001, name="李丽").count() == 0
 
 
-def test_script_jobs_answer_every_question(spark, sf0001):
+def test_script_jobs_answer_every_question(spark, sf0001, capsys):
+    def answer(steps, question):
+        path = next(r.path for r in steps if r.question == question)
+        return sorted(map(tuple, spark.read.parquet(path).collect()), key=str)
+
     steps = enrollment.enrollment_script(spark, sf0001).orderBy("step").collect()
     assert [r.step for r in steps] == list(range(1, 16))
+    for question in ("scored_higher", "took_all", "average_below"):
+        direct = getattr(enrollment, question)(spark, sf0001).collect()
+        assert answer(steps, question) == sorted(map(tuple, direct), key=str)
     report = exams.exam_report(spark, sf0001).orderBy("step").collect()
     assert [r.step for r in report] == list(range(1, 13))
+    for question in ("count_by_gender", "class_subject_max", "count_total_above"):
+        direct = getattr(exams, question)(spark, sf0001).collect()
+        assert answer(report, question) == sorted(map(tuple, direct), key=str)
+    assert "12. qualified_averages" in capsys.readouterr().out
 
 
 def test_enrollment_reload_replaces_tables(spark, sf0001):
