@@ -16,14 +16,34 @@ TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 INTEGER_PATTERN = r"^-?[0-9]+\z"
 EPOCH_DIGITS_PATTERN = r"^[0-9]{1,18}\z"
+PRICE_PATTERN = r"^[0-9]+([.][0-9]+)?\z"
+
+# Comma-separated fields of each raw log file, in order.
+LOG_FIELDS = {
+    "behavior": ["user_id", "item_id", "category_id", "behavior", "time"],
+    "login": ["ip", "username", "operate_url", "time", "login_attempt"],
+    "order": ["order_id", "status", "time", "price"],
+}
+# What the lines of all raw logs become, each with its own columns filled.
+LOG_SCHEMA = ("line_no long, log string, line string, event_time long, user_id long, item_id long, "
+              "category_id long, behavior string, ip string, username string, operate_url string, "
+              "login_attempt string, order_id string, status string, price double, kind string")
 
 
 def epoch_seconds(text: Column, fmt: str = TIME_FORMAT, pattern: str = TIME_PATTERN) -> Column:
     """Epoch seconds of a time text, null unless it has the exact layout and
-    names a real instant (month 13 or hour 25 give null).  Read in the session
+    names a real instant (year 0, month 13 or hour 25 give null).  Read in the session
     time zone, which the jobs pin to UTC."""
     parsed = F.try_to_timestamp(text, F.lit(fmt))
-    return F.when(text.rlike(pattern), F.unix_seconds(parsed))
+    return F.when(text.rlike(pattern) & ~text.startswith("0000"), F.unix_seconds(parsed))
+
+
+def time_fault(text: Column) -> Column:
+    """Why a time text gives no instant: ``no_time`` (null or empty), ``bad_format``
+    or ``no_such_time`` (like 30 February); null for one that reads."""
+    return (F.when(F.coalesce(text, F.lit("")) == "", F.lit("no_time"))
+            .when(~text.rlike(TIME_PATTERN), F.lit("bad_format"))
+            .when(epoch_seconds(text).isNull(), F.lit("no_such_time")))
 
 
 def strict_int(text: Column) -> Column:
@@ -111,7 +131,7 @@ def parse_logins(logins: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.coalesce(F.col("login_attempt") == "FAILED", F.lit(False)).alias("failed"),
     )
     rejects = staged.where(F.col("event_time").isNull()).drop("event_time") \
-        .withColumn("reason", F.lit("bad_time"))
+        .withColumn("reason", time_fault(F.col("time")))
     return rows, rejects
 
 
@@ -124,5 +144,41 @@ def parse_orders(orders: DataFrame) -> tuple[DataFrame, DataFrame]:
     rows = staged.where(F.col("event_time").isNotNull()).select(
         "seq", "order_id", "status", "event_time", "price")
     rejects = staged.where(F.col("event_time").isNull()).drop("event_time") \
-        .withColumn("reason", F.lit("bad_time"))
+        .withColumn("reason", time_fault(F.col("time")))
     return rows, rejects
+
+
+def parse_log_lines(lines: DataFrame) -> DataFrame:
+    """Type raw ``lines (line_no, log, line)`` of the behavior, login and order files.
+
+    ``usable`` tells whether a line has all its fields (``login_attempt`` may be
+    missing) and they read: ids and behavior times as one to eighteen digits,
+    other times in the log layout, prices as plain decimals.  Nothing is trimmed
+    and extra fields are ignored.  Fields that do not read, and those of other
+    logs, are null.
+    """
+    parts = F.split(F.col("line"), ",", -1)
+
+    def field(log: str, name: str) -> Column:
+        return F.when(F.col("log") == log, F.get("_parts", F.lit(LOG_FIELDS[log].index(name))))
+
+    def digits(name: str) -> Column:
+        text = field("behavior", name)
+        return F.when(text.rlike(EPOCH_DIGITS_PATTERN), text.try_cast("bigint"))
+
+    price = field("order", "price")
+    typed = lines.select("line_no", "log", "line", parts.alias("_parts")).select(
+        "line_no", "log", "line",
+        F.coalesce(digits("time"), epoch_seconds(field("login", "time")),
+                   epoch_seconds(field("order", "time"))).alias("event_time"),
+        *(digits(name).alias(name) for name in ("user_id", "item_id", "category_id")),
+        field("behavior", "behavior").alias("behavior"),
+        *(field("login", name).alias(name) for name in ("ip", "username", "operate_url")),
+        F.nullif(field("login", "login_attempt"), F.lit("")).alias("login_attempt"),
+        *(field("order", name).alias(name) for name in ("order_id", "status")),
+        F.when(price.rlike(PRICE_PATTERN), price.try_cast("double")).alias("price"))
+    ids = F.col("user_id").isNotNull() & F.col("item_id").isNotNull() & F.col("category_id").isNotNull()
+    usable = F.col("event_time").isNotNull() & (
+        (F.col("log") == "login") | ((F.col("log") == "behavior") & ids)
+        | ((F.col("log") == "order") & F.col("price").isNotNull()))
+    return typed.withColumn("usable", F.coalesce(usable, F.lit(False)))

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kestrel.operators import membership as M
@@ -313,6 +313,30 @@ def enrollment_script(spark: SparkSession, tables_dir: str, database: str = "enr
     return write_answers(spark, answers, output or fresh_path(spark, "enrollment_script"), show)
 
 
+def transcripts(tables: Enrollment) -> DataFrame:
+    """Best score, sittings and place of each student in each course.
+
+    Places are read off the number of students per course and score, so a
+    course that very many took is never sorted as a whole.  Equal scores share
+    a place and the next one is skipped.
+    """
+    results = tables.enrolled().groupBy("s_id", "c_id").agg(
+        F.count("*").alias("sittings"), F.max("s_score").alias("best_score"))
+    better = Window.partitionBy("c_id").orderBy(F.col("best_score").desc()).rowsBetween(
+        Window.unboundedPreceding, -1)
+    places = (results.where(F.col("best_score").isNotNull()).groupBy("c_id", "best_score").agg(
+        F.count("*").alias("n")).select(
+        "c_id", "best_score", (F.coalesce(F.sum("n").over(better), F.lit(0)) + 1).alias("place")))
+    names = tables.course.select("c_id", "c_name")
+    return (results.join(places, ["c_id", "best_score"], "left").join(names, "c_id", "left")
+            .select("s_id", "c_id", "c_name", "sittings", "best_score", "place"))
+
+
+def transcript(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every student's transcript."""
+    return transcripts(Enrollment.from_files(spark, tables_dir))
+
+
 # ------------------------------------------------------------ results as SQL
 # DuckDB statements over the raw tables, registered as views under their
 # names, stating what each job returns with its default parameters.
@@ -408,3 +432,12 @@ UNION ALL SELECT 'course', CAST(count(*) AS BIGINT) FROM course
 UNION ALL SELECT 'teacher', CAST(count(*) AS BIGINT) FROM teacher
 UNION ALL SELECT 'score', CAST(count(*) AS BIGINT) FROM score
 """
+
+TRANSCRIPT_SQL = """
+WITH r AS (SELECT s_id, c_id, count(*) AS sittings, max(s_score) AS best_score
+           FROM (SELECT DISTINCT s_id, c_id, s_score FROM score WHERE s_id IS NOT NULL) GROUP BY 1, 2)
+SELECT s_id, c_id, c_name, sittings, best_score,
+       CASE WHEN best_score IS NOT NULL
+            THEN rank() OVER (PARTITION BY c_id ORDER BY best_score DESC NULLS LAST) END AS place
+FROM r LEFT JOIN course USING (c_id)
+"""

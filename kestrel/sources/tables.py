@@ -29,6 +29,8 @@ SCHEMAS: dict[str, T.StructType] = {
                             ("time", S), ("login_attempt", S)),
     "order_events": _schema(("seq", L), ("order_id", S), ("status", S), ("time", S),
                             ("price", D)),
+    # lines of the raw behavior, login and order files as they were delivered
+    "log_deliveries": _schema(("line_no", L), ("delivered_at", TS), ("log", S), ("line", S)),
     "measurement_messages": _schema(("msg_offset", L), ("topic_partition", I),
                                     ("broker_ts", TS), ("value", S)),
     "area_snapshots": _schema(("snapshot_id", L), ("loaded_at", TS), ("area", S),

@@ -6,7 +6,7 @@ import os
 import pytest
 from compare import assert_matches_sql
 
-from kestrel.plans import enrollment, etl, exams, monitoring
+from kestrel.plans import enrollment, etl, exams, monitoring, order_table, raw_logs, visitors
 from kestrel.streaming import etl as etl_stream
 from kestrel.streaming import monitoring as streams
 
@@ -64,6 +64,15 @@ BATCH = [
     (etl.etl_rejects, etl.ETL_REJECTS_SQL),
     (etl.lookup_invert, etl.LOOKUP_INVERT_SQL),
     (etl.json_pack, etl.JSON_PACK_SQL),
+    (etl.area_scores, etl.AREA_SCORES_SQL),
+    (enrollment.transcript, enrollment.TRANSCRIPT_SQL),
+    (visitors.also_viewed, visitors.ALSO_VIEWED_SQL),
+    (visitors.visitor_retention, visitors.VISITOR_RETENTION_SQL),
+    (visitors.visit_sessions, visitors.VISIT_SESSIONS_SQL),
+    (visitors.guessed_logins, visitors.GUESSED_LOGINS_SQL),
+    (order_table.order_tracker, order_table.ORDER_TRACKER_SQL),
+    (raw_logs.raw_log_load, raw_logs.RAW_LOG_LOAD_SQL),
+    (raw_logs.order_rejects, raw_logs.ORDER_REJECTS_SQL),
 ]
 
 STREAMS = [
