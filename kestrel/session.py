@@ -92,3 +92,20 @@ def fresh_path(spark: SparkSession, name: str) -> str:
 def table_path(tables_dir: str, name: str) -> str:
     """Path of one Parquet table inside a folder of tables."""
     return os.path.join(tables_dir, f"{name}.parquet")
+
+
+def _storage(spark: SparkSession, path: str):
+    """The file system that ``path`` names, and the path as it knows it."""
+    there = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return there.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), there
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    system, there = _storage(spark, path)
+    return system.exists(there)
+
+
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller itself wrote in this run."""
+    system, there = _storage(spark, path)
+    system.delete(there, True)

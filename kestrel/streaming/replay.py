@@ -15,13 +15,11 @@ or repeating output.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from kestrel.session import fresh_path
+from kestrel.session import fresh_path, path_exists
 
 # Epoch seconds of the end-of-input row: later than any real event (about the
 # year 287000) yet still a valid Spark timestamp.
@@ -39,12 +37,11 @@ class Replay:
         self.checkpoint = checkpoint or f"{base}/checkpoint"
         self.output = output or f"{base}/output"
         self.control = self.checkpoint.rstrip("/") + "-end-of-input"
-        self.progress: list[dict] = []
 
     def with_end_marker(self, stream: DataFrame) -> DataFrame:
         """The input stream plus the control stream, with the same schema."""
         schema = stream.schema
-        if not _exists(self.spark, self.control):
+        if not path_exists(self.spark, self.control):
             self.spark.createDataFrame([], schema).write.mode("overwrite").parquet(self.control)
         control = self.spark.readStream.schema(schema).parquet(self.control)
         return stream.unionByName(control)
@@ -55,51 +52,19 @@ class Replay:
         values = [tuple(r.get(f.name) for f in schema.fields) for r in rows]
         self.spark.createDataFrame(values, schema).write.mode("append").parquet(self.control)
 
-    def start(self, result: DataFrame, partition_by: list[str] | None = None,
-              trigger: dict | None = None, query_name: str | None = None,
-              per_batch=None, sink=None) -> StreamingQuery:
-        """Start the query.  Rows go to a Parquet file sink; with
-        ``per_batch``, each micro-batch is transformed by it as a batch
-        DataFrame and written to ``<output>/batch=<id>`` (rewritten if the
-        batch is replayed, so output stays exactly once); with ``sink``,
-        ``sink(batch, batch_id)`` handles each micro-batch itself."""
-        if sink is not None:
-            writer = (result.writeStream.outputMode("append").foreachBatch(sink)
-                      .option("checkpointLocation", self.checkpoint))
-        elif per_batch is not None:
-            output = self.output
-
-            def write(batch: DataFrame, batch_id: int) -> None:
-                per_batch(batch).write.mode("overwrite").parquet(f"{output}/batch={batch_id}")
-
-            writer = (result.writeStream.outputMode("append").foreachBatch(write)
-                      .option("checkpointLocation", self.checkpoint))
-        else:
-            writer = (result.writeStream.format("parquet").outputMode("append")
-                      .option("path", self.output).option("checkpointLocation", self.checkpoint))
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        if trigger:
-            writer = writer.trigger(**trigger)
-        if query_name:
-            writer = writer.queryName(query_name)
-        return writer.start()
+    def start(self, result: DataFrame) -> StreamingQuery:
+        """Start the query; its rows go to a Parquet file sink."""
+        return (result.writeStream.format("parquet").outputMode("append").option("path", self.output)
+                .option("checkpointLocation", self.checkpoint).start())
 
     def drain(self, query: StreamingQuery) -> None:
-        """Process everything available and record the progress reports."""
+        """Process everything available."""
         query.processAllAvailable()
-        seen = {p["batchId"] for p in self.progress}
-        for p in query.recentProgress:
-            if p["batchId"] not in seen:
-                self.progress.append(p)
-                seen.add(p["batchId"])
 
-    def run_to_end(self, result: DataFrame, end_row, end_schema: T.StructType,
-                   partition_by: list[str] | None = None, per_batch=None,
-                   sink=None) -> DataFrame:
+    def run_to_end(self, result: DataFrame, end_row, end_schema: T.StructType) -> DataFrame:
         """Run the query over all input, close all state, stop, and return
         the output read back from the sink."""
-        query = self.start(result, partition_by, per_batch=per_batch, sink=sink)
+        query = self.start(result)
         try:
             self.drain(query)
             self.end_input(end_row, end_schema)
@@ -107,24 +72,3 @@ class Replay:
         finally:
             query.stop()
         return self.spark.read.parquet(self.output)
-
-
-def late_drop_report(name: str, progress: list[dict]) -> list[tuple]:
-    """Rows dropped behind the watermark, per micro-batch and stateful operator."""
-    rows = []
-    for p in progress:
-        watermark = (p.get("eventTime") or {}).get("watermark")
-        for i, op in enumerate(p.get("stateOperators") or []):
-            rows.append((name, int(p["batchId"]), watermark, i, op.get("operatorName"),
-                         int(op.get("numRowsDroppedByWatermark", 0))))
-    return rows
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    if "://" not in path or path.startswith("file:"):
-        return os.path.exists(path.replace("file:", "", 1))
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False

@@ -77,6 +77,7 @@ BATCH = [
 
 STREAMS = [
     (streams.hot_items_stream, monitoring.HOT_ITEMS_SQL),
+    (streams.hot_items_stream_late, streams.HOT_ITEMS_STREAM_LATE_SQL),
     (streams.hot_urls_stream, monitoring.HOT_URLS_SQL),
     (streams.login_fail_alerts_stream, monitoring.LOGIN_FAIL_ALERTS_SQL),
     (streams.unpaid_orders_stream, monitoring.UNPAID_ORDERS_SQL),

@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from kestrel.functions import parsing
 from kestrel.plans import monitoring as batch
 from kestrel.sources.tables import read_table
+from kestrel.streaming import late
 from kestrel.streaming import monitoring as S
 from kestrel.streaming.replay import END_OF_INPUT_SECONDS, Replay
 
 
-def feed(spark, tmp, name, table, order_col, build, end_row, chunks=3, restart_after=None,
-         per_batch=None, sink=None):
+def feed(spark, tmp, name, table, order_col, build, end_row, chunks=3, restart_after=None):
     """Send ``table`` in ``chunks`` micro-batches ordered by ``order_col``
     through ``build(stream)``, optionally stopping and restarting the query
     from its checkpoint, then end the input.  Returns the sink's rows."""
@@ -28,8 +28,7 @@ def feed(spark, tmp, name, table, order_col, build, end_row, chunks=3, restart_a
 
     def start():
         stream = replay.with_end_marker(spark.readStream.schema(schema).parquet(inbox))
-        return replay.start(build(stream), per_batch=per_batch,
-                            sink=sink(replay) if sink else None)
+        return replay.start(build(stream))
 
     query = start()
     for i in range(chunks):
@@ -50,17 +49,36 @@ def same(a, b, cols):
     return sorted(a.select(*cols).collect()) == sorted(b.select(*cols).collect())
 
 
-def test_pane_table_ranking_equals_batch(spark, sf0001, tmp_path):
-    cols = ["window_end", "rank", "item_id", "view_count"]
-    table = read_table(spark, sf0001, "behavior_events").where(F.col("behavior") == "pv")
-    end = {"user_id": -1, "item_id": -1, "behavior": "pv", "ts": END_OF_INPUT_SECONDS}
-    tick = END_OF_INPUT_SECONDS - 3600 - 2 * 3600
-    out = feed(spark, str(tmp_path), "panes", table, "ts",
-               lambda s: S.stream_pane_counts(s, "item_id", "ts", "5 minutes", "1 hour"),
-               [end, {**end, "ts": tick}], chunks=4, restart_after=2,
-               sink=lambda replay: S.PaneTableRanking(replay.checkpoint + "-panes", replay.output,
-                                                      "item_id", "60 minutes", "5 minutes", 3))
-    assert same(out.where(F.col("window_end") < tick), batch.hot_items(spark, sf0001), cols)
+def deliver(spark, ranking, inbox, rows, schema):
+    """Add a file with ``rows`` while the stream is stopped, then let it go on."""
+    spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(inbox)
+    ranking.start(spark.readStream.schema(schema).parquet(inbox), {"availableNow": True}).awaitTermination()
+
+
+def test_ranking_goes_on_after_a_finished_run(spark, sf0001, tmp_path):
+    table = read_table(spark, sf0001, "behavior_events").where("ts < 10000000000")
+    rows = table.orderBy("ts").collect()
+    folder, inbox, quarter = str(tmp_path / "ranking"), str(tmp_path / "inbox"), -(-len(rows) // 4)
+    for i in range(4):
+        ranking = S.hot_items_ranking(spark, folder)
+        deliver(spark, ranking, inbox, rows[i * quarter:(i + 1) * quarter], table.schema)
+        table_so_far = spark.createDataFrame(rows[:(i + 1) * quarter], table.schema)
+        expected = batch.rank_windows(batch.page_views(table_so_far), "item_id", "ts", "1 hour", "5 minutes", 3)
+        if i in (0, 3):
+            assert same(ranking.result(), expected, expected.columns)
+    assert ranking.late().count() == 0
+    assert len(os.listdir(f"{folder}/panes")) <= 4
+
+
+def test_url_ranking_keeps_very_long_times(spark, tmp_path):
+    # Made-up lines with times of 13, 17 and 18 digits.
+    times = [1741000000, 9100000000000, 17409600000000000, 999999999999999999]
+    spark.createDataFrame([(i, f"10.0.0.1,u,{t},GET,/a") for i, t in enumerate(times)] + [(9, "unusable")],
+                          "line_no long, line string").write.parquet(str(tmp_path / "access_lines.parquet"))
+    got = S.hot_urls_stream(spark, str(tmp_path), folder=str(tmp_path / "urls"))
+    assert same(got, batch.hot_urls(spark, str(tmp_path)), got.columns)
+    assert got.agg(F.max("window_end")).first()[0] == 1000000000000000595
+    assert spark.read.parquet(str(tmp_path / "urls" / "unusable")).count() == 1
 
 
 def test_login_pairs_stream_equals_batch(spark, sf0001, tmp_path):
@@ -89,21 +107,37 @@ def test_order_stream_equals_batch(spark, sf0001, tmp_path):
 
 
 def test_late_rows_are_dropped_not_miscounted(spark, tmp_path):
-    # Made-up views, one per micro-batch in category_id order: the last one
-    # is far behind the watermark set by the third.
+    # Made-up views, one per micro-batch: the last ones are far behind the third.
     schema = "user_id long, item_id long, category_id long, behavior string, ts long"
-    rows = [(1, 7, 1, "pv", 1000), (1, 7, 2, "pv", 1010), (1, 8, 3, "pv", 100000),
-            (1, 9, 4, "pv", 1020)]
-    table = spark.createDataFrame(rows, schema)
-    end = {"user_id": -1, "item_id": -1, "behavior": "pv", "ts": END_OF_INPUT_SECONDS}
-    out = feed(spark, str(tmp_path), "late", table, "category_id",
-               lambda s: S.stream_pane_counts(s, "item_id", "ts", "60 seconds", "10 seconds"),
-               [end, {**end, "ts": END_OF_INPUT_SECONDS - 7200}], chunks=4,
-               sink=lambda replay: S.PaneTableRanking(replay.checkpoint + "-panes", replay.output,
-                                                      "item_id", "60 seconds", "60 seconds", 3))
-    got = {(r.window_end, r.item_id): r.view_count for r in out.collect()}
-    assert got[(1020, 7)] == 2 and got[(100020, 8)] == 1
-    assert (1080, 9) not in got
+    rows = [[(1, 7, 1, "pv", 1000)], [(1, 7, 2, "pv", 1010)], [(1, 8, 3, "pv", 100000)],
+            [(1, 9, 4, "pv", 1020 + i) for i in range(5)]]
+    ranking = S.hot_items_ranking(spark, str(tmp_path / "late"), "10 seconds", "60 seconds", "60 seconds")
+    for part in rows:
+        deliver(spark, ranking, str(tmp_path / "inbox"), part, schema)
+    got = {(r.window_end, r.item_id): r.view_count for r in ranking.result().collect()}
+    assert got == {(1020, 7): 2, (100020, 8): 1}
+    assert [tuple(r) for r in ranking.late().collect()] == [(1080, 5)]
+
+
+def test_late_rows_are_counted_as_rows_of_the_log(spark):
+    # Made-up rows in two batches: five of the second lie far behind the first.
+    rows = [(0, 100_000)] + [(1, 1000 + i % 2) for i in range(5)] + [(1, 99_990)]
+    batched = spark.createDataFrame(rows, "_batch int, ts long")
+    assert [tuple(r) for r in late.behind_watermark(batched, "ts", "1 minute", "2 seconds").collect()] == [(1002, 5)]
+    windows = late.left_out_of_windows(batched, "ts", "1 minute", "2 minutes", "1 minute", F.lit(True))
+    assert sorted(map(tuple, windows.collect())) == [(1020, 5), (1080, 5)]
+
+
+def test_deliveries_rank_like_the_whole_log_when_none_is_late(spark, sf0001, tmp_path):
+    from kestrel.functions.parsing import parse_log_lines
+    lines = parse_log_lines(read_table(spark, sf0001, "log_deliveries")).where("usable AND behavior = 'pv'")
+    expected = batch.rank_windows(lines, "item_id", "event_time", "60 minutes", "5 minutes", 3)
+    patient = S.hot_items_stream_late(spark, sf0001, delay="100000 hours")
+    assert same(patient, expected, expected.columns)
+    folder = str(tmp_path / "deliveries")
+    hasty = S.hot_items_stream_late(spark, sf0001, folder=folder)
+    assert hasty.count() == hasty.select("window_end", "rank").distinct().count()
+    assert spark.read.parquet(f"{folder}/late").count() > 0
 
 
 def test_etl_stream_restarts_from_checkpoint(spark, sf0001, tmp_path):
@@ -133,12 +167,9 @@ def test_etl_stream_restarts_from_checkpoint(spark, sf0001, tmp_path):
     assert got.select("msg_offset", "element_index").distinct().count() == want.count()
 
 
-def test_split_in_storage_order_keeps_rows_in_order(spark, tmp_path):
-    from kestrel.streaming.late import split_in_storage_order
-    src = str(tmp_path / "ordered")
-    spark.range(1000).coalesce(1).write.parquet(src)
-    out = split_in_storage_order(spark.read.parquet(src), 4, str(tmp_path / "chunks"))
-    spans = sorted(tuple(r) for r in spark.read.parquet(out).groupBy("_chunk")
+def test_batches_keep_rows_in_order_of_arrival(spark):
+    batched = late.in_batches(spark.range(1000), F.col("id"), 4)
+    spans = sorted(tuple(r) for r in batched.groupBy("_batch")
                    .agg(F.min("id"), F.max("id"), F.count("id")).collect())
     assert [s[0] for s in spans] == [0, 1, 2, 3]
     assert all(a[2] < b[1] for a, b in zip(spans, spans[1:]))
