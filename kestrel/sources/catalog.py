@@ -3,7 +3,8 @@
 A recreated table gets a new, empty folder (under the work folder unless a
 location is given), so a reload replaces rather than doubles its rows, even
 when a catalog that does not outlive the session has forgotten a table whose
-files are still there.
+files are still there.  The folder that an earlier reload of the same run made
+is deleted with its table.
 """
 
 from __future__ import annotations
@@ -11,7 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from kestrel.session import fresh_path
+from kestrel.session import delete_folder, fresh_path
+
+# Folders made by this run, by the application and the full name of their table.
+_own_folders: dict[tuple[str, str], str] = {}
 
 
 def _quote(name: str) -> str:
@@ -32,6 +36,12 @@ def recreate_table(spark: SparkSession, name: str, schema: T.StructType,
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
     where = location or fresh_path(spark, f"table-{name}")
     spark.sql(f"CREATE TABLE {_quote(name)} ({columns}) USING {fmt} LOCATION '{where}'")
+    full_name = name if "." in name else f"{spark.catalog.currentDatabase()}.{name}"
+    table = (spark.sparkContext.applicationId, full_name)
+    if old := _own_folders.pop(table, None):
+        delete_folder(spark, old)
+    if location is None:
+        _own_folders[table] = where
 
 
 def load_table(spark: SparkSession, name: str, rows: DataFrame) -> None:

@@ -10,37 +10,59 @@ repeats rows; with a topic sink the guarantee is at least once.
 
 from __future__ import annotations
 
+import logging
+import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.plans.etl import OUTPUT_COLUMNS, flatten_enrich, usable_snapshots
-from kestrel.session import fresh_path, use_utc
+from kestrel.session import delete_folder, fresh_path, path_exists, use_utc
 from kestrel.sources.tables import SCHEMAS, read_table, stream_table
 
+log = logging.getLogger(__name__)
+
 
 class LastGoodLookup:
-    """The area lookup, reloaded on demand.  A reload that fails or holds no
-    usable country keeps the previous lookup; each accepted load is
-    materialized with a reliable checkpoint so it never re-reads the source."""
+    """The area lookup, reloaded on demand.
+
+    A reload that fails or holds no usable country keeps the previous lookup.
+    The one in use is stored in ``folder``, so that a stream started again with
+    the same folder still has it.
+    """
+
+    def __init__(self, spark: SparkSession, loader: Callable[[], DataFrame], folder: str | None = None):
+        self.spark, self.loader = spark, loader
+        self.folder = folder or fresh_path(spark, "area-lookup")
+        self.current: str | None = None
 
-    def __init__(self, spark: SparkSession, loader: Callable[[], DataFrame]):
-        self.spark = spark
-        self.loader = loader
-        self.current: DataFrame | None = None
+    def _stored(self) -> str | None:
+        """The newest lookup that an earlier run left in the folder."""
+        if not path_exists(self.spark, self.folder):
+            return None
+        newest = self.spark.read.parquet(self.folder).agg(F.max("load")).first()[0]
+        return f"{self.folder}/load={newest}"
 
     def refresh(self) -> DataFrame:
+        previous = self.current
         try:
-            fresh = usable_snapshots(self.loader()).checkpoint(eager=True)
+            fresh = usable_snapshots(self.loader())
             if not fresh.isEmpty():
-                self.current = fresh
+                path = f"{self.folder}/load={time.time_ns()}"
+                fresh.write.parquet(path)
+                self.current = path
+                if previous:
+                    delete_folder(self.spark, previous)
         except Exception:
+            self.current = self.current or self._stored()
             if self.current is None:
                 raise
+            log.warning("The area lookup could not be loaded; the previous one stays in use", exc_info=True)
+        self.current = self.current or self._stored()
         if self.current is None:
-            self.current = self.spark.createDataFrame([], SCHEMAS["area_snapshots"])
-        return self.current
+            return self.spark.createDataFrame([], SCHEMAS["area_snapshots"])
+        return self.spark.read.schema(SCHEMAS["area_snapshots"]).parquet(self.current)
 
 
 def parquet_batches(output: str):
@@ -73,7 +95,8 @@ def etl_flatten_enrich_stream(spark: SparkSession, tables_dir: str, checkpoint:
     checkpoint = checkpoint or f"{base}/checkpoint"
     output = output or f"{base}/output"
     messages = stream_table(spark, tables_dir, "measurement_messages")
-    lookup = LastGoodLookup(spark, lambda: read_table(spark, tables_dir, "area_snapshots"))
+    lookup = LastGoodLookup(spark, lambda: read_table(spark, tables_dir, "area_snapshots"),
+                            checkpoint.rstrip("/") + "-lookup")
     query = start_etl_stream(spark, messages, lookup, checkpoint, parquet_batches(output),
                              trigger or {"availableNow": True})
     query.awaitTermination()

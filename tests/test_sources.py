@@ -71,3 +71,18 @@ def test_behavior_lines_as_a_stream(spark, tmp_path):
     q.processAllAvailable()
     q.stop()
     assert spark.table("lines_check").count() == 2
+
+
+def test_reloading_a_table_leaves_one_copy(spark):
+    import os
+
+    from kestrel.session import work_dir
+    from kestrel.sources import catalog
+
+    rows = spark.range(3)
+    for _ in range(3):
+        catalog.recreate_table(spark, "default.one_copy", rows.schema)
+        catalog.load_table(spark, "default.one_copy", rows)
+    assert spark.table("default.one_copy").count() == 3
+    folder = work_dir(spark).removeprefix("file:")
+    assert len([name for name in os.listdir(folder) if name.startswith("table-default.one_copy")]) == 1

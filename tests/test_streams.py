@@ -190,3 +190,22 @@ def test_order_stream_in_arrival_order(spark, sf0001, tmp_path):
     expected = batch.judge_creations(parsed)
     cols = ["create_seq", "order_id", "create_time", "outcome", "pay_seq", "deadline"]
     assert same(out, expected, cols)
+
+
+def test_last_good_lookup_outlives_a_restart(spark, tmp_path):
+    from kestrel.sources.tables import SCHEMAS
+    from kestrel.streaming.etl import LastGoodLookup
+
+    empty = spark.createDataFrame([], SCHEMAS["area_snapshots"])
+    good = spark.sql("SELECT 1L AS snapshot_id, timestamp'2025-03-03' AS loaded_at, 'north' AS area, 'NO,SE' AS countries")
+    folder = str(tmp_path / "lookup")
+
+    def broken():
+        raise OSError("the lookup source does not answer")
+
+    assert LastGoodLookup(spark, lambda: empty, folder).refresh().count() == 0
+    first = LastGoodLookup(spark, lambda: good, folder)
+    first.refresh()
+    assert first.refresh().collect() == good.collect()
+    for loader in (lambda: empty, broken):
+        assert LastGoodLookup(spark, loader, folder).refresh().collect() == good.collect()
