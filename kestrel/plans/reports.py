@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def write_answers(spark: SparkSession, answers: list[tuple[str, DataFrame]], output: str,

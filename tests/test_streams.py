@@ -3,7 +3,6 @@ checkpoint, and checked against the batch jobs."""
 
 import os
 
-import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
