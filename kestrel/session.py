@@ -24,26 +24,13 @@ DEFAULT_CONF = {
 }
 
 
-# State kept off the JVM heap, for streams whose open windows or join
-# buffers outgrow executor memory (RocksDB, committing changelogs only).
-LARGE_STATE_CONF = {
-    "spark.sql.streaming.stateStore.providerClass":
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
-
 def build_session(master: str | None = "local[*]", app: str = "kestrel",
-                  conf: dict | None = None, large_state: bool = False) -> SparkSession:
-    """Create (or reuse) a session with the library's defaults applied.
-
-    ``large_state`` keeps streaming state in RocksDB, for streams whose state
-    outgrows executor memory.  The in-memory default is faster.
-    """
+                  conf: dict | None = None) -> SparkSession:
+    """Create (or reuse) a session with the library's defaults applied."""
     builder = SparkSession.builder.appName(app)
     if master:
         builder = builder.master(master)
-    settings = {**DEFAULT_CONF, **(LARGE_STATE_CONF if large_state else {}), **(conf or {})}
+    settings = {**DEFAULT_CONF, **(conf or {})}
     for key, value in settings.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()

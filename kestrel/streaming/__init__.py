@@ -1,6 +1,5 @@
 """Structured Streaming forms of the monitoring jobs and the ETL.
 
-Each stream reads its log as a file stream, keeps event-time state bounded
-by a watermark, writes through an exactly-once file sink with a checkpoint,
-and can be replayed over bounded input to the end (see :mod:`.replay`).
+Each stream works through its log in micro-batches, keeps only what later rows
+may still need, and goes on from its folder after any stop (see :mod:`.batches`).
 """

@@ -1,0 +1,98 @@
+"""Streams that keep what they need between micro-batches as files.
+
+What a batch leaves behind is written under its number, so a batch that is
+repeated after a failure gives the same files, and a stopped stream goes on
+where it was.  The clock is the greatest event time seen so far minus the
+allowed delay; rows behind the clock that earlier batches left are late.
+Times are whole seconds.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from kestrel.functions.durations import seconds
+from kestrel.operators.windows import floor_div
+from kestrel.session import delete_folder
+
+LATE = "window_end long, rows_dropped long"
+BEGINNING, END = -(1 << 61), 1 << 61        # clocks before any row and after the last
+
+
+class BatchStream:
+    """Folders, clock and start of a stream; subclasses process the batches."""
+
+    def __init__(self, spark: SparkSession, folder: str, delay) -> None:
+        self.spark, self.folder, self.delay = spark, folder, seconds(delay)
+        self.own_states: list[str] = []
+        self.clock: tuple[int, int | None] | None = None
+
+    def __call__(self, events: DataFrame, batch_id: int) -> None:
+        raise NotImplementedError
+
+    def _path(self, name: str, batch_id: int | None = None) -> str:
+        return f"{self.folder}/{name}" + ("" if batch_id is None else f"/batch={batch_id}")
+
+    def _newest(self, batch_id: int) -> int | None:
+        """Greatest event time up to a batch; None if there was no row."""
+        if batch_id < 0:
+            return None
+        if self.clock is None or self.clock[0] != batch_id:
+            self.clock = batch_id, self.spark.read.schema("newest long").parquet(
+                self._path("clock", batch_id)).first()[0]
+        return self.clock[1]
+
+    def _last_batch(self) -> int:
+        return self.spark.read.parquet(self._path("clock")).agg(F.max("batch")).first()[0]
+
+    def _written(self, df: DataFrame, name: str, batch_id: int) -> DataFrame:
+        path = self._path(name, batch_id)
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def _finish(self, newest: int | None, batch_id: int) -> None:
+        """Note the clock; delete states that this run wrote and no repeated batch can ask for."""
+        self._written(self.spark.range(1).select(F.lit(newest).cast("long").alias("newest")), "clock", batch_id)
+        self.clock = batch_id, newest
+        self.own_states.append(self._path("state", batch_id))
+        while len(self.own_states) > 2:
+            delete_folder(self.spark, self.own_states.pop(0))
+
+    def start(self, stream: DataFrame, trigger: dict | None = None,
+              prepare: Callable[[DataFrame, int], DataFrame] | None = None) -> StreamingQuery:
+        """Process ``stream`` until the query is stopped, or with the trigger
+        ``availableNow`` until its present input is used up.
+
+        ``prepare`` turns each micro-batch into the rows to process.
+        """
+        def process(batch: DataFrame, batch_id: int) -> None:
+            self(prepare(batch, batch_id) if prepare else batch, batch_id)
+
+        return start_batches(stream, process, self._path("checkpoint"), trigger)
+
+    def late(self) -> DataFrame:
+        """Rows left out so far per window: ``window_end, rows_dropped``."""
+        if self._last_batch() < 1:
+            return self.spark.createDataFrame([], LATE)
+        return self.spark.read.schema(LATE).parquet(self._path("late")).groupBy("window_end").agg(
+            F.sum("rows_dropped").alias("rows_dropped"))
+
+
+def start_batches(stream: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str,
+                  trigger: dict | None = None) -> StreamingQuery:
+    return (stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"processingTime": "10 seconds"})).start())
+
+
+def greatest(*times: int | None) -> int | None:
+    return max((t for t in times if t is not None), default=None)
+
+
+def rows_per_stretch(rows: DataFrame, ts: str, width: int) -> DataFrame:
+    """Rows per stretch of ``width`` seconds, as ``window_end, rows_dropped``."""
+    return (rows.groupBy(((floor_div(F.col(ts), width) + 1) * width).alias("window_end"))
+            .agg(F.count("*").alias("rows_dropped")))
