@@ -38,6 +38,11 @@ def epoch_seconds(text: Column, fmt: str = TIME_FORMAT, pattern: str = TIME_PATT
     return F.when(text.rlike(pattern) & ~text.startswith("0000"), F.unix_seconds(parsed))
 
 
+def time_text(epoch: Column) -> Column:
+    """The text that :func:`epoch_seconds` reads as ``epoch``; there is only one."""
+    return F.date_format(F.timestamp_seconds(epoch), TIME_FORMAT)
+
+
 def time_fault(text: Column) -> Column:
     """Why a time text gives no instant: ``no_time`` (null or empty), ``bad_format``
     or ``no_such_time`` (like 30 February); null for one that reads."""

@@ -143,11 +143,11 @@ def failure_pairs(logins: DataFrame, within="2 seconds") -> DataFrame:
     """Every pair of failures of one username less than ``within`` apart.
 
     ``logins`` is the output of :func:`kestrel.functions.parsing.parse_logins`.
-    Extra columns kept on each side: ``ip``, ``operate_url``, ``login_attempt``.
+    Extra columns kept on each side: ``ip`` and ``operate_url``.
     """
     fails = logins.where(F.col("failed")).select(
-        "username", "seq", F.col("event_time").alias("time"), "ip")
-    return pairs_within(fails, "username", "time", "seq", within, carry=["ip"])
+        "username", "seq", F.col("event_time").alias("time"), "ip", "operate_url")
+    return pairs_within(fails, "username", "time", "seq", within, carry=["ip", "operate_url"])
 
 
 def login_fail_alerts(spark: SparkSession, tables_dir: str, within="2 seconds",
@@ -158,32 +158,26 @@ def login_fail_alerts(spark: SparkSession, tables_dir: str, within="2 seconds",
         "second_seq", "second_time", "second_ip")
 
 
-def format_alert(pairs: DataFrame, logins: DataFrame, within="2 seconds") -> DataFrame:
-    """Render each pair as the three-line alert, with the stored text of both rows."""
-    raw = logins.select("seq", "ip", "username", "operate_url", "time", "login_attempt")
-
-    def record(prefix: str):
+def format_alert(pairs: DataFrame, within="2 seconds") -> DataFrame:
+    """Render each of the :func:`failure_pairs` as the three-line alert."""
+    def record(side: str):
         return F.format_string(
-            "UserLoginData(ip=%s, username=%s, operateUrl=%s, time=%s, loginAttempt=%s)",
-            *[F.col(f"{prefix}.{c}") for c in ("ip", "username", "operate_url", "time",
-                                               "login_attempt")])
+            "UserLoginData(ip=%s, username=%s, operateUrl=%s, time=%s, loginAttempt=FAILED)",
+            F.col(f"{side}_ip"), F.col("username"), F.col(f"{side}_operate_url"),
+            parsing.time_text(F.col(f"{side}_time")))
 
-    joined = (pairs.select("first_seq", "second_seq")
-              .join(raw.alias("a"), F.col("first_seq") == F.col("a.seq"))
-              .join(raw.alias("b"), F.col("second_seq") == F.col("b.seq")))
     head = F.format_string(
         f"Send alert to username=%s because detected 2 login fails within {seconds(within)} seconds:",
-        F.col("a.username"))
-    return joined.select(
+        F.col("username"))
+    return pairs.select(
         "first_seq", "second_seq",
-        F.concat_ws("\n", head, F.concat(F.lit("First record: "), record("a")),
-                    F.concat(F.lit("Second record: "), record("b"))).alias("alert"))
+        F.concat_ws("\n", head, F.concat(F.lit("First record: "), record("first")),
+                    F.concat(F.lit("Second record: "), record("second"))).alias("alert"))
 
 
 def alert_report(spark: SparkSession, tables_dir: str, within="2 seconds") -> DataFrame:
     """Each login-failure pair as the alert text the monitor prints."""
-    pairs = login_fail_alerts(spark, tables_dir, within)
-    return format_alert(pairs, read_table(spark, tables_dir, "login_events"), within)
+    return format_alert(failure_pairs(parse_logins(spark, tables_dir), within), within)
 
 
 # ---------------------------------------------------------------- orders
@@ -283,24 +277,21 @@ def format_double(col) -> F.Column:
     return F.coalesce(F.when(text.contains("E"), plain).otherwise(text), F.lit("null"))
 
 
-def format_timeout(unpaid: DataFrame, orders: DataFrame, within="15 minutes") -> DataFrame:
-    """Render each unpaid creation as the cancellation notice."""
-    raw = orders.select(F.col("seq").alias("_seq"), F.col("time").alias("_time"))
+def format_timeout(unpaid: DataFrame, within="15 minutes") -> DataFrame:
+    """Render each of the :func:`unpaid_orders` as the cancellation notice."""
     minutes = seconds(within) // 60
-    joined = unpaid.join(raw, F.col("seq") == F.col("_seq"))
-    return joined.select(
+    return unpaid.select(
         "seq",
         F.format_string(
             f"orderId=%s will be cancelled because it did not receive payment within {minutes} mins:"
             " OrderData(orderId=%s, status=1, orderCreateTime=%s, price=%s)",
-            F.col("order_id"), F.col("order_id"), F.col("_time"), format_double(F.col("price")),
-        ).alias("notice"))
+            F.col("order_id"), F.col("order_id"), parsing.time_text(F.col("create_time")),
+            format_double(F.col("price"))).alias("notice"))
 
 
 def timeout_report(spark: SparkSession, tables_dir: str, within="15 minutes") -> DataFrame:
     """Each unpaid order creation as the cancellation notice the monitor prints."""
-    unpaid = unpaid_orders(spark, tables_dir, within)
-    return format_timeout(unpaid, read_table(spark, tables_dir, "order_events"), within)
+    return format_timeout(unpaid_orders(spark, tables_dir, within), within)
 
 
 # ------------------------------------------------------------ results as SQL

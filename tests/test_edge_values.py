@@ -67,3 +67,11 @@ def test_empty_tables_give_no_rows(spark, tmp_path):
         spark.createDataFrame([], SCHEMAS[name]).write.parquet(str(tmp_path / f"{name}.parquet"))
     assert monitoring.order_outcome_split(spark, str(tmp_path)).count() == 0
     assert etl.etl_flatten_enrich(spark, str(tmp_path)).count() == 0
+
+
+def test_time_texts_come_back_as_they_were(spark):
+    texts = ["0001-01-01 00:00:00", "1500-02-28 23:59:59", "1582-10-10 12:00:00", "1969-12-31 23:59:59",
+             "2025-03-30 02:30:00", "9999-12-31 23:59:59"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    again = df.select(parsing.time_text(parsing.epoch_seconds(F.col("t")))).collect()
+    assert [r[0] for r in again] == texts
