@@ -20,8 +20,3 @@ def seconds(duration) -> int:
     if value != int(value):
         raise ValueError(f"duration {duration!r} is not a whole number of seconds")
     return int(value)
-
-
-def as_interval(duration) -> str:
-    """Render a duration as Spark interval text, e.g. ``"900 seconds"``."""
-    return f"{seconds(duration)} seconds"
