@@ -26,7 +26,10 @@ from kestrel.llm.tables import id_remainder, read_table
 SIZE = 4096                     # hash buckets of a vector
 PER_LANGUAGE = 250
 CENTROIDS = 4
-MIN_COSINE = 0.2                # to the nearest centroid, for a long text
+# To the nearest centroid, for a long text.  With the length allowed for, new
+# texts of learned languages reach 0.4 and more; of texts in a language left out
+# of the labels, 95 in 100 stay below 0.3.
+MIN_COSINE = 0.35
 SHORT = 500                     # letter pairs and triples below which less is asked
 UNDETERMINED = "und"
 LETTERS_ONLY = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256))

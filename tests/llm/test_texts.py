@@ -86,6 +86,17 @@ def test_languages_of_held_out_texts(spark):
     assert languages.predict(docs.limit(0), model).count() == 0
 
 
+def test_a_language_without_labels_is_rejected_in_the_same_script(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").where("lang is not null and text rlike '[a-z]'")
+    new = F.col("doc_id") % 4 == 1
+    for left_out in ("en", "fr"):
+        model = languages.fit(docs.where(~new & (F.col("lang") != left_out)))
+        got = languages.predict(docs.where(new), model).select("lang", "rejected").collect()
+        strange = [r.rejected for r in got if r.lang == left_out]
+        assert sum(strange) >= 0.9 * len(strange) > 0
+        assert not any(r.rejected for r in got if r.lang != left_out)
+
+
 def test_urls_follow_rules_then_the_classifier(spark):
     rows = [("http://WWW.Example.com/en/1?x=/fr/", "www.example.com", "/en/1", "www.example.com/en/", "allow"),
             ("https://a.example.com/en/", "a.example.com", "/en/", "example.com/en/", "block"),
