@@ -7,7 +7,7 @@ their own.  A text takes the language of the centroid at the smallest cosine
 distance, and is rejected if even that one is too far away.  Short texts fill
 few buckets and so lie farther from any centroid; less is asked of them.
 
-The model is fitted on at most ``per_language`` labelled texts of each
+The model is fitted on at most ``per_language`` distinct labelled texts of each
 language, chosen by hash; every text is then predicted as a whole.
 """
 
@@ -82,16 +82,18 @@ def _has_letter(text: str | None) -> bool:
 def fit(labelled: DataFrame, per_language: int = PER_LANGUAGE, centroids: int = CENTROIDS) -> Model | None:
     """A model from ``labelled (text, lang)``; None if nothing is labelled."""
     rows = labelled.where(F.col("text").isNotNull() & F.col("lang").isNotNull())
-    sizes = {r.lang: r["count"] for r in rows.groupBy("lang").count().collect()}
+    mix = F.xxhash64("text")
+    # Copies count once: they say nothing new about a language.
+    sizes = {r.lang: r["count"] for r in
+             rows.select("lang", mix).distinct().groupBy("lang").count().collect()}
     if not sizes:
         return None
     # A share of each language by hash comes near the wanted number; ranks make it exact.
     share = F.element_at(F.create_map(*(F.lit(x) for lang, n in sizes.items()
                                         for x in (lang, min(1.0, 4 * per_language / n)))), F.col("lang"))
-    mix = F.xxhash64("text")
     best = Window.partitionBy("lang").orderBy("mix", "text")
     few = (rows.select("lang", "text", mix.alias("mix"))
-           .where((F.pmod("mix", F.lit(1_000_000)) < share * 1_000_000))
+           .where((F.pmod("mix", F.lit(1_000_000)) < share * 1_000_000)).distinct()
            .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= per_language))
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
