@@ -19,6 +19,16 @@ from kestrel.llm.tables import read_table
 THRESHOLD = 0.5
 CONTEXT = 0.3                   # what a word nearby adds
 REACH = 40                      # code points before a match in which words count
+# Length of an account number by the country code that it begins with.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV", 22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR",
+    27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA",
+    30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU"}
+IBAN = "|".join(rf"(?:{codes.replace(' ', '|')})[0-9]{{2}}(?:\x20?[A-Z0-9]){{{length - 4}}}"
+                for length, codes in IBAN_LENGTHS.items())
 
 
 def _digits(match: Column) -> Column:
@@ -44,7 +54,7 @@ def _is_iban(match: Column) -> Column:
         code = F.ascii(c)
         return F.when(code >= 65, (rest * 100 + code - 55) % 97).otherwise((rest * 10 + code - 48) % 97)
 
-    return F.length(bare).between(15, 34) & (F.aggregate(F.array_remove(F.split(moved, ""), ""), F.lit(0), digit) == 1)
+    return F.aggregate(F.array_remove(F.split(moved, ""), ""), F.lit(0), digit) == 1
 
 
 class Kind(NamedTuple):
@@ -68,7 +78,7 @@ KINDS = (
          "card|visa|credit|pay"),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", r"\+[0-9]", lambda m: F.length(_digits(m)).between(9, 15), 0.7,
          "phone|tel|call|mobile|fax"),
-    Kind("iban", r"\b[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}+\b", r"\b[A-Z]{2}[0-9]{2}", _is_iban, 0.9,
+    Kind("iban", rf"\b(?:{IBAN})\b", r"\b[A-Z]{2}[0-9]{2}", _is_iban, 0.9,
          "iban|account|bank"),
     Kind("local_phone", r"(?<![0-9+-])\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}(?![0-9-])",
          r"[0-9]{3}[\x20.-][0-9]{4}", lambda m: F.lit(True), 0.3, "phone|tel|call|mobile|fax"),

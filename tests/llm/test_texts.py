@@ -168,6 +168,19 @@ def test_checksums_and_context_decide(spark):
     assert got == {0: ["iban"], 1: [], 2: ["local_phone"], 3: [], 4: ["social_security"], 5: []}
 
 
+def test_account_numbers_end_where_their_country_says(spark):
+    # Published examples of account numbers, in made-up sentences.
+    numbers = ["GB82 WEST 1234 5698 7654 32", "DE89370400440532013000", "NO93 8601 1117 947",
+               "FR14 2004 1010 0505 0001 3M02 606"]
+    after = [" Please pay", " BIC COBADEFFXXX", " 2024 was", " A", ".", "", " DE89370400440532013000"]
+    texts = [(n, n + a) for n in numbers for a in after]
+    docs = spark.createDataFrame([(i, t) for i, (_, t) in enumerate(texts)], "doc_id int, text string")
+    got = {r.doc_id: [(s.kind, s.start, s.end) for s in r.personal_data if s.kind == "iban"]
+           for r in personal_data.find_personal_data(docs).collect()}
+    assert got == {i: [("iban", 0, len(n))] + [("iban", len(n) + 1, len(t))] * t[len(n):].startswith(" DE")
+                   for i, (n, t) in enumerate(texts)}
+
+
 def test_packed_texts_give_back_every_token(spark):
     folder = os.environ["TOKENIZER_DIR"]
     docs, rows = odd_docs(spark, [(300, "before <|endoftext|> after"), (301, "日本語 " * 50)])
