@@ -18,7 +18,7 @@ from kestrel.llm.tables import read_table
 
 THRESHOLD = 0.5
 CONTEXT = 0.3                   # what a word nearby adds
-REACH = 40                      # code points before a match in which words count
+REACH = 40                      # code points on either side of a match in which words count
 # Length of an account number by the country code that it begins with.
 IBAN_LENGTHS = {
     15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK",
@@ -103,7 +103,8 @@ def _matches(text: Column, kind: Kind) -> Column:
 
     def scored(m: Column) -> Column:
         before = F.substring(text, F.greatest(m["start"] - REACH, F.lit(0)) + 1, F.least(m["start"], F.lit(REACH)))
-        near = F.lower(before).rlike(kind.context)
+        after = F.substring(text, m["start"] + F.length(m["match"]) + 1, F.lit(REACH))
+        near = F.lower(F.concat_ws("\n", before, after)).rlike(kind.context)
         return F.struct(m["start"].alias("start"), F.lit(kind.name).alias("kind"),
                         (m["start"] + F.length(m["match"])).alias("end"),
                         F.least(F.lit(1.0), kind.score + F.when(near, CONTEXT).otherwise(0.0)).alias("score"))

@@ -181,6 +181,14 @@ def test_account_numbers_end_where_their_country_says(spark):
                    for i, (n, t) in enumerate(texts)}
 
 
+def test_context_counts_on_both_sides(spark):
+    # Made-up numbers.
+    texts = ["743-555-3824 (phone)", "123-45-6789 is my SSN", "743-555-3824 " + "x" * 40 + " phone"]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id int, text string")
+    got = {r.doc_id: [s.kind for s in r.personal_data] for r in personal_data.find_personal_data(docs).collect()}
+    assert got == {0: ["local_phone"], 1: ["social_security"], 2: []}
+
+
 def test_packed_texts_give_back_every_token(spark):
     folder = os.environ["TOKENIZER_DIR"]
     docs, rows = odd_docs(spark, [(300, "before <|endoftext|> after"), (301, "日本語 " * 50)])
