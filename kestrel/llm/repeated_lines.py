@@ -3,53 +3,88 @@
 Lines are normalised (letters in lower case, white space and punctuation at the
 ends dropped) and hashed.  Hashes are grouped over all documents; the first
 occurrence by document id and position stays, and every later one is removed.
-Each removed line keeps its offsets in the original text.  Lines of fewer than
-``min_words`` words are left alone: short ones repeat by chance.
+Each removed line keeps its offsets in the original text.
+
+Lines of fewer than ``min_words`` words repeat by chance, so a short line must
+also stand in ``MANY`` documents, or in a run of lines that repeats as a whole.
+Runs begin or end at each short line and go on until they have ``min_words``
+words; together they cover every shared passage of that length, wherever it
+begins.
 """
 
 from __future__ import annotations
 
 import hashlib
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.llm.tables import read_table, written
 
 MIN_WORDS = 10
+MANY = 10                       # documents that hold a short line which is no chance
+
+
+def _digest(key: bytes) -> bytes:
+    return hashlib.blake2b(key, digest_size=16).digest()
 
 
-def line_units(text: str | None, min_words: int = MIN_WORDS) -> Iterator[tuple[int, int, bytes]]:
-    """Start, end (exclusive, with the line break) and digest of each line worth comparing."""
-    start = 0
+def line_units(text: str | None, min_words: int = MIN_WORDS) -> list[tuple[int, int, bytes, int, int, bool, bool]]:
+    """Lines and runs of lines worth comparing.
+
+    Each has its start, end (exclusive, with the line break) and digest, the
+    number of its first line, how many lines it has, whether it is a short line
+    and whether the text holds it for the first time.  Lines without a word are
+    passed over.
+    """
+    units, sizes, seen, start = [], [], set(), 0
     for line in (text or "").splitlines(keepends=True):
         end = start + len(line)
         words = line.lower().split()
-        if len(words) >= min_words:
-            key = " ".join(words).strip(" .,;:!?-\"'").encode("utf-8", "replace")
-            yield start, end, hashlib.blake2b(key, digest_size=16).digest()
+        key = " ".join(words).strip(" .,;:!?-\"'").encode("utf-8", "replace")
+        if key or len(words) >= max(min_words, 1):
+            digest = _digest(key)
+            units.append((start, end, digest, len(units), 1, len(words) < min_words, digest not in seen))
+            sizes.append(len(words))
+            seen.add(digest)
         start = end
+    before = list(accumulate(sizes, initial=0))     # words before each line
+    runs = set()
+    for i, size in enumerate(sizes):
+        if size < min_words:
+            runs.add((i, bisect_left(before, before[i] + min_words)))
+            runs.add((bisect_right(before, before[i + 1] - min_words) - 1, i + 1))
+    return units + [(units[a][0], units[b - 1][1], _digest(b"".join(u[2] for u in units[a:b])), a, b - a, False, True)
+                    for a, b in sorted(runs) if a >= 0 and b <= len(units)]
 
 
 def lines_of(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """``doc_id, start, end, digest`` of every line of ``docs (doc_id, text)``."""
+    """The units of every text of ``docs (doc_id, text)``; lines are numbered over all texts."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = TaskContext.get().partitionId() << 40
         for whole in batches:
             for at in range(0, whole.num_rows, 1000):
                 batch = whole.slice(at, 1000)
-                rows = [(i, *unit) for i, text in enumerate(batch["text"])
-                        for unit in line_units(text.as_py(), min_words)]
-                i, start, end, digest = zip(*rows) if rows else ((), (), (), ())
+                rows = []
+                for i, text in enumerate(batch["text"]):
+                    units = line_units(text.as_py(), min_words)
+                    rows += [(i, *u[:3], number + u[3], *u[4:]) for u in units]
+                    number += len(units)
+                i, *columns = zip(*rows) if rows else ((),) * 8
+                types = [pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.bool_(), pa.bool_()]
                 yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"].take(pa.array(i, pa.int64())), pa.array(start, pa.int64()),
-                     pa.array(end, pa.int64()), pa.array(digest, pa.binary())],
-                    ["doc_id", "start", "end", "digest"])
+                    [batch["doc_id"].take(pa.array(i, pa.int64())), *map(pa.array, columns, types)],
+                    ["doc_id", "start", "end", "digest", "line", "lines", "short", "new"])
 
     id_type = dict(docs.dtypes)["doc_id"]
     return docs.select("doc_id", "text").mapInArrow(
-        cut, f"doc_id {id_type}, start long, end long, digest binary")
+        cut, f"doc_id {id_type}, start long, end long, digest binary, line long, lines long, "
+             "short boolean, new boolean")
 
 
 def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -61,14 +96,21 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     ignored.  Occurrences of a digest are counted within each task before they
     move, so a line that every document holds does not gather anywhere.
     """
-    lines = written(lines_of(docs, min_words), "lines")
-    groups = (lines.groupBy("digest")
-              .agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("occurrences"))
+    units = written(lines_of(docs, min_words), "lines")
+    groups = (units.groupBy("digest")
+              .agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("occurrences"),
+                   F.count_if("new").alias("holders"))
               .where("occurrences > 1"))
-    return (lines.join(groups, "digest")
-            .where(~F.struct("doc_id", "start").eqNullSafe(F.col("first")))
-            .select("doc_id", "start", "end", F.col("first.doc_id").alias("first_doc_id"),
-                    F.col("first.start").alias("first_start"), "occurrences"))
+    later = written(units.join(groups, "digest")
+                    .where(~F.struct("doc_id", "start").eqNullSafe(F.col("first")))
+                    .select("doc_id", "start", "end", F.col("first.doc_id").alias("first_doc_id"),
+                            F.col("first.start").alias("first_start"), "occurrences", "line", "lines",
+                            (F.col("short") & (F.col("holders") < MANY)).alias("by_chance")), "repeats")
+    lines = later.where("lines = 1")
+    in_runs = later.where("lines > 1").select(F.explode(F.expr("sequence(line, line + lines - 1)")).alias("line"))
+    return (lines.where("not by_chance")
+            .union(lines.where("by_chance").join(in_runs, "line", "left_semi").select(*lines.columns))
+            .drop("line", "lines", "by_chance"))
 
 
 def without_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:

@@ -122,6 +122,18 @@ def test_repeated_lines_and_what_remains(spark):
     assert left == {1: f"é first\n{line}\n", 2: "Own start.\nown end", 3: "short\nshort\n", 4: "", 5: "", None: None}
 
 
+def test_short_lines_go_with_their_passage_or_when_many_hold_them(spark):
+    passage = "".join(f"word{i} and more\n\n" for i in range(20)) + "end\n"
+    docs = spark.createDataFrame(
+        [(1, f"first\n{passage}chance\n"), (2, f"second one\n{passage}own words\nchance\n")]
+        + [(i, f"text {i}\nAll rights reserved.\n") for i in range(10, 30)], "doc_id long, text string")
+    left = {r.doc_id: r.text for r in repeated_lines.without_repeated_lines(docs).collect()}
+    assert left[1] == f"first\n{passage}chance\n"
+    assert left[2].split("\n") == ["second one", *[""] * 20, "own words", "chance", ""]
+    assert left[10] == "text 10\nAll rights reserved.\n"
+    assert all(left[i] == f"text {i}\n" for i in range(11, 30))
+
+
 def plain_hits(text, items, width=10):
     def split(t):
         return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
