@@ -12,8 +12,8 @@ distributed.
    returns each block its words' totals.
 3. ``train`` runs Baum-Welch: every task adds up expected counts over its
    texts, Spark sums them by word class, and the next pass uses the result.
-   The starting point comes from a few small texts; all training texts enter
-   every pass that follows.
+   The starting point comes from a few runs of tokens out of texts of every
+   length; all training texts enter every pass that follows.
 4. ``score_texts`` runs the scaled forward recursion over each whole text,
    which gives its exact probability under the model.
 """
@@ -40,8 +40,7 @@ BLOCK_WORDS = 200_000           # distinct words after which a block is closed
 BLOCK_TOKENS = 2_000_000
 RUN = 256                       # training cuts texts into runs of this many tokens
 PRIOR = 50.0                    # weight of the overall class frequencies in each state
-START_TEXTS = 300               # texts behind the starting point
-START_BYTES = 16_384            # largest code length of such a text
+START_RUNS = 600                # runs behind the starting point
 
 ENCODED = ("block long, doc_id {id}, held_out boolean, codes binary, "
            "word binary, code long, n long")
@@ -220,7 +219,7 @@ def model_from(counts: np.ndarray, tokens: np.ndarray) -> Model:
 
 def starting_model(parts: list[np.ndarray], tokens: np.ndarray, states: int = STATES,
                    passes: int = 12) -> Model:
-    """A first model from a few texts, begun with each text in a state of its own choice."""
+    """A first model from a few runs of tokens, each begun in a state of its own choice."""
     rng = np.random.default_rng(7)
     counts = np.zeros((CLASSES + 1 + states + 1, states))
     for p in parts:
@@ -237,15 +236,18 @@ def classes_of(codes: bytes) -> np.ndarray:
 
 
 def train(encoded: DataFrame, tokens: np.ndarray, passes: int = 2) -> Model:
-    """Baum-Welch over every training text, from a start that a few texts give."""
+    """Baum-Welch over every training text, from a start that a few runs of tokens give."""
     texts = encoded.where(F.col("codes").isNotNull() & ~F.col("held_out"))
-    # The class of text ends counts the texts; a share of them by hash keeps what tasks send small.
-    share = min(1.0, 4 * START_TEXTS / max(tokens[CLASSES], 1))
-    mix = F.xxhash64("doc_id", "codes")
-    few = (texts.where((F.octet_length("codes") <= START_BYTES)
-                       & (F.pmod(mix, F.lit(1_000_000_000)) < int(share * 1_000_000_000)))
-           .orderBy(mix).select("codes").limit(START_TEXTS).collect())
-    model = starting_model([classes_of(r.codes) for r in few], tokens)
+    # The class of text ends counts the texts, each of which may end with a shorter run.
+    # A share of the runs by hash keeps what tasks send small.
+    share = min(1.0, 4 * START_RUNS / max(tokens[CLASSES] + tokens.sum() / RUN, 1))
+    width = 4 * RUN
+    runs = F.transform(F.sequence(F.lit(0), ((F.octet_length("codes") - 1) / width).cast("int")),
+                       lambda i: F.substring(F.col("codes"), i * width + 1, F.lit(width)))
+    few = (texts.select("doc_id", F.explode(F.filter(
+        runs, lambda r: F.pmod(F.xxhash64("doc_id", r), F.lit(1_000_000_000)) < int(share * 1_000_000_000)))
+        .alias("run")).orderBy(F.xxhash64("doc_id", "run")).select("run").limit(START_RUNS).collect())
+    model = starting_model([classes_of(r.run) for r in few], tokens)
     names = [f"s{i}" for i in range(len(model.start))]
     for _ in range(passes):
         def count(batches: Iterator[pa.RecordBatch], model=model) -> Iterator[pa.RecordBatch]:

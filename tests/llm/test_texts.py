@@ -43,6 +43,21 @@ def test_training_raises_the_likelihood():
     assert hmm.log10_forward(last, parts).sum() > hmm.log10_forward(first, parts).sum()
 
 
+def test_long_texts_alone_give_states_that_differ(spark):
+    rng = random.Random(2)
+    topics = [[f"{t}{i}" for i in range(30)] for t in "ab"]
+    texts = [" ".join(w for part in range(20) for w in rng.choices(topics[part % 2], k=300)) for _ in range(6)]
+    docs = spark.createDataFrame([(i, t, False) for i, t in enumerate(texts)],
+                                 "doc_id long, text string, held_out boolean")
+    encoded = hmm.encode_blocks(docs).cache()
+    tokens, _ = hmm.class_totals(hmm.corpus_counts(encoded))
+    model = hmm.train(encoded, tokens)
+    alike = hmm.starting_model([], tokens)
+    parts = [hmm.classes_of(r.codes) for r in encoded.where("codes is not null").collect()]
+    gain = hmm.log10_forward(model, parts).sum() - hmm.log10_forward(alike, parts).sum()
+    assert gain > 0.2 * sum(map(len, parts))
+
+
 def test_text_scores_of_odd_rows(spark):
     docs, rows = odd_docs(spark)
     docs = docs.withColumn("held_out", F.coalesce(F.col("doc_id") % 5 == 2, F.lit(False)))
