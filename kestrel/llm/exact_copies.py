@@ -1,11 +1,9 @@
-"""Drop exact copies of texts, found through counting quotient filters.
-
-A 64-bit hash of a text splits into a quotient, which names a slot, and a
-remainder, which the slot keeps in order with a count.  Each task builds such
-a filter over its own texts.  Filters merge without loss: slots hold sorted
-remainders, so merging two is merging sorted lists and adding counts.  Texts
-whose hash has a count above one are then compared byte by byte; all others
-are known to be single.
+"""Drop exact copies of texts, found through mergeable counts of their hashes.
+
+Each task keeps the 64-bit hashes of its own texts in order, with counts, and
+cuts them into slices by their leading bits.  Slices merge without loss: merging
+two is merging sorted lists and adding counts.  Texts whose hash has a count
+above one are then compared byte by byte; all others are known to be single.
 """
 
 from __future__ import annotations
@@ -19,20 +17,20 @@ from pyspark.sql import functions as F
 
 from kestrel.llm.tables import read_table, written
 
-SLICE_BITS = 10                 # leading bits of the quotient: slots that travel together
-SLICE = "slice int, remainders binary, counts binary"
+SLICE_BITS = 10                 # leading bits of a hash: hashes that travel together
+SLICE = "slice int, hashes binary, counts binary"
 
 
-def merge(remainders: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted distinct remainders with their counts added up."""
-    order = np.argsort(remainders, kind="stable")
-    remainders, counts = remainders[order], counts[order]
-    first = np.flatnonzero(np.r_[True, remainders[1:] != remainders[:-1]][:len(remainders)])
-    return remainders[first], np.add.reduceat(counts, first) if len(first) else counts
+def merge(hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted distinct hashes with their counts added up."""
+    order = np.argsort(hashes, kind="stable")
+    hashes, counts = hashes[order], counts[order]
+    first = np.flatnonzero(np.r_[True, hashes[1:] != hashes[:-1]][:len(hashes)])
+    return hashes[first], np.add.reduceat(counts, first) if len(first) else counts
 
 
 def _build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One filter per task: hashes in, a row per slice of slots out."""
+    """One sorted list per task: hashes in, a row per slice out."""
     prints, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
     waiting: list[np.ndarray] = []
 
@@ -54,11 +52,11 @@ def _build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         [pa.array(slices[starts], pa.int32()),
          pa.array([prints[a:b].tobytes() for a, b in zip(starts, ends)], pa.binary()),
          pa.array([counts[a:b].tobytes() for a, b in zip(starts, ends)], pa.binary())],
-        ["slice", "remainders", "counts"])
+        ["slice", "hashes", "counts"])
 
 
 def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Merge the slices of all filters, which come sorted; return repeated hashes."""
+    """Merge the slices of all tasks, which come sorted; return repeated hashes."""
     def repeated() -> pa.RecordBatch:
         prints, counts = merge(*(np.concatenate(x) for x in zip(*parts)))
         return pa.RecordBatch.from_arrays([pa.array(prints[counts > 1].view(np.int64))], ["hash"])
