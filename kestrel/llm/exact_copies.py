@@ -1,9 +1,12 @@
-"""Drop exact copies of texts, found through mergeable counts of their hashes.
-
-Each task keeps the 64-bit hashes of its own texts in order, with counts, and
-cuts them into slices by their leading bits.  Slices merge without loss: merging
-two is merging sorted lists and adding counts.  Texts whose hash has a count
-above one are then compared byte by byte; all others are known to be single.
+"""Drop exact copies of texts, found through counting quotient filters.
+
+Only keys move; texts stay where they are.  A text's fingerprint is a part of its
+hash.  Each task keeps those of its own texts in quotient filters: the leading
+bits of a fingerprint, its quotient, name the run that holds the remaining bits,
+and remainders that occur more than once have a counter.  Filters merge without
+loss: their runs in order are sorted fingerprints again, whose counts add up.
+Texts whose fingerprint has a count above one are then told apart by the SHA-256
+of all their bytes; all others are known to be single.
 """
 
 from __future__ import annotations
@@ -12,13 +15,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.llm.tables import read_table, written
 
-SLICE_BITS = 10                 # leading bits of a hash: hashes that travel together
-SLICE = "slice int, hashes binary, counts binary"
+PRINT_BITS = 48
+SLICE_BITS = 10                 # leading bits of a fingerprint: filters that are merged together
+REST_BITS = PRINT_BITS - SLICE_BITS
+REMAINDER_BYTES = 5             # room for a remainder
+FILTER = "slice int, runs binary, remainders binary, repeated binary, counts binary"
 
 
 def merge(hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -29,8 +35,31 @@ def merge(hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return hashes[first], np.add.reduceat(counts, first) if len(first) else counts
 
 
+def packed(prints: np.ndarray, counts: np.ndarray) -> list[bytes]:
+    """A filter of sorted distinct fingerprints, without the bits that name the slice."""
+    quotient_bits = len(prints).bit_length()            # one remainder in two runs, or more
+    shift = np.uint64(REST_BITS - quotient_bits)
+    runs = np.bincount((prints >> shift).astype(np.int64), minlength=1 << quotient_bits)
+    remainders = (prints & ((np.uint64(1) << shift) - np.uint64(1))).astype("<u8").view(np.uint8)
+    repeated = np.flatnonzero(counts > 1)
+    return [runs.astype("<u2").tobytes(), remainders.reshape(-1, 8)[:, :REMAINDER_BYTES].tobytes(),
+            repeated.astype("<u4").tobytes(), counts[repeated].astype("<i8").tobytes()]
+
+
+def unpacked(runs: bytes, remainders: bytes, repeated: bytes, counts: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted fingerprints of a filter, and how often each occurs."""
+    sizes = np.frombuffer(runs, "<u2")
+    shift = REST_BITS - (len(sizes).bit_length() - 1)
+    wide = np.zeros((len(remainders) // REMAINDER_BYTES, 8), np.uint8)
+    wide[:, :REMAINDER_BYTES] = np.frombuffer(remainders, np.uint8).reshape(-1, REMAINDER_BYTES)
+    prints = (np.repeat(np.arange(len(sizes), dtype=np.uint64), sizes) << np.uint64(shift)) | wide.view("<u8").ravel()
+    times = np.ones(len(prints), np.int64)
+    times[np.frombuffer(repeated, "<u4")] = np.frombuffer(counts, "<i8")
+    return prints, times
+
+
 def _build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One sorted list per task: hashes in, a row per slice out."""
+    """Fingerprints in, one filter per slice out."""
     prints, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
     waiting: list[np.ndarray] = []
 
@@ -45,59 +74,63 @@ def _build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if sum(map(len, waiting)) > 1_000_000:
             add()
     add()
-    slices = (prints >> np.uint64(64 - SLICE_BITS)).astype(np.int64)
+    slices = (prints >> np.uint64(REST_BITS)).astype(np.int64)
+    rest = prints & np.uint64((1 << REST_BITS) - 1)
     starts = np.flatnonzero(np.r_[True, slices[1:] != slices[:-1]][:len(slices)])
     ends = np.r_[starts[1:], len(slices)]
+    filters = [packed(rest[a:b], counts[a:b]) for a, b in zip(starts, ends)]
     yield pa.RecordBatch.from_arrays(
-        [pa.array(slices[starts], pa.int32()),
-         pa.array([prints[a:b].tobytes() for a, b in zip(starts, ends)], pa.binary()),
-         pa.array([counts[a:b].tobytes() for a, b in zip(starts, ends)], pa.binary())],
-        ["slice", "hashes", "counts"])
+        [pa.array(slices[starts], pa.int32()), *(pa.array([f[i] for f in filters], pa.binary()) for i in range(4))],
+        ["slice", "runs", "remainders", "repeated", "counts"])
 
 
 def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Merge the slices of all tasks, which come sorted; return repeated hashes."""
+    """Merge the filters of all tasks, which come sorted by slice; return repeated fingerprints."""
     def repeated() -> pa.RecordBatch:
         prints, counts = merge(*(np.concatenate(x) for x in zip(*parts)))
-        return pa.RecordBatch.from_arrays([pa.array(prints[counts > 1].view(np.int64))], ["hash"])
+        return pa.RecordBatch.from_arrays([pa.array(prints[counts > 1].astype(np.int64) | (now << REST_BITS))], ["print"])
 
     now, parts = None, []
     for batch in batches:
-        for number, r, c in zip(*(batch[i].to_pylist() for i in range(3))):
+        for number, *held in zip(*(c.to_pylist() for c in batch.columns)):
             if parts and number != now:
                 yield repeated()
                 parts = []
             now = number
-            parts.append((np.frombuffer(r, np.uint64), np.frombuffer(c, np.int64)))
+            parts.append(unpacked(*held))
             if len(parts) == 256:
                 parts = [merge(*(np.concatenate(x) for x in zip(*parts)))]
     if parts:
         yield repeated()
 
 
-def repeated_hashes(hashes: DataFrame) -> DataFrame:
-    """The hashes that occur more than once in ``hashes (hash long)``."""
-    return (hashes.mapInArrow(_build, SLICE).repartition("slice").sortWithinPartitions("slice")
-            .mapInArrow(_merged, "hash long"))
+def repeated_prints(prints: DataFrame) -> DataFrame:
+    """The fingerprints that occur more than once in ``prints (print long)``."""
+    return (prints.mapInArrow(_build, FILTER).repartition("slice").sortWithinPartitions("slice")
+            .mapInArrow(_merged, "print long"))
 
 
-def _readable(docs: DataFrame) -> DataFrame:
-    """A null text is an empty one."""
-    return docs.withColumn("text", F.coalesce("text", F.lit("")))
+def text_digest() -> Column:
+    """SHA-256 of a row's text; a null text is an empty one."""
+    return F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256))
 
 
-def copy_groups(docs: DataFrame) -> DataFrame:
-    """``text_sha256, keep_id, group_size`` of each text that several rows hold.
+def text_keys(docs: DataFrame) -> DataFrame:
+    """``doc_id, print, sha`` of each row, written once; nothing later needs the texts."""
+    hashed = F.xxhash64(F.coalesce("text", F.lit("")))
+    return written(docs.select("doc_id", F.shiftrightunsigned(hashed, 64 - PRINT_BITS).alias("print"),
+                               text_digest().alias("sha")), "text-keys")
 
-    Texts are grouped by their bytes.  Equal texts are counted within each
-    task before they move, so a text that a third of all rows hold moves once
-    per task.
+
+def copy_groups(keys: DataFrame) -> DataFrame:
+    """``sha, keep_id, group_size`` of each text that several rows of ``keys`` hold.
+
+    Equal keys are counted within each task before they move, so a text that a
+    third of all rows hold moves once per task.
     """
-    texts = _readable(docs).select("doc_id", "text", F.xxhash64(F.coalesce("text", F.lit(""))).alias("hash"))
-    routed = texts.join(repeated_hashes(texts.select("hash")), "hash", "left_semi")
-    return (routed.groupBy("text").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-            .where("group_size > 1")
-            .select(F.sha2("text", 256).alias("text_sha256"), "keep_id", "group_size"))
+    routed = keys.join(repeated_prints(keys.select("print")), "print", "left_semi")
+    return written(routed.groupBy("sha").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+                   .where("group_size > 1"), "copy-groups")
 
 
 def copy_decisions(docs: DataFrame) -> DataFrame:
@@ -105,13 +138,13 @@ def copy_decisions(docs: DataFrame) -> DataFrame:
 
     Of equal texts the row with the largest ``doc_id`` stays; null ids come
     last.  Of rows that repeat both text and id one stays.  Null texts count
-    as empty; other columns are ignored.
+    as empty, texts of any length as a whole; other columns are ignored.
     """
-    rows = _readable(docs).select("doc_id", F.sha2("text", 256).alias("text_sha256"))
-    joined = written(rows.join(copy_groups(docs), "text_sha256", "left").select(
+    keys = text_keys(docs)
+    joined = written(keys.join(copy_groups(keys), "sha", "left").select(
         "doc_id", F.when(F.col("group_size").isNull(), F.col("doc_id")).otherwise(F.col("keep_id"))
         .alias("keep_id"), F.coalesce("group_size", F.lit(1).cast("long")).alias("group_size"),
-        "text_sha256"), "copy-groups")
+        F.lower(F.hex("sha")).alias("text_sha256")), "copy-decisions")
     first = (F.col("group_size") > 1) & F.col("doc_id").eqNullSafe(F.col("keep_id"))
     columns = ["doc_id", "keep_id", "group_size", "text_sha256"]
     others = joined.where(~first).select(*columns, (F.col("group_size") == 1).alias("kept"))
@@ -122,16 +155,23 @@ def copy_decisions(docs: DataFrame) -> DataFrame:
 
 
 def without_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` with one row per distinct text, chosen as in ``copy_decisions``."""
-    sha, columns = F.sha2(F.coalesce("text", F.lit("")), 256), docs.columns
-    groups = written(copy_groups(docs).select(F.struct("text_sha256", "keep_id").alias("_group")),
-                     "copy-groups")
-    joined = docs.join(groups, sha == F.col("_group.text_sha256"), "left")
-    single = joined.where(F.col("_group").isNull()).select(*columns)
-    chosen = (docs.join(groups, (sha == F.col("_group.text_sha256"))
-                        & docs["doc_id"].eqNullSafe(F.col("_group.keep_id")))
-              .dropDuplicates(["_group"]).select(*columns))
-    return single.union(chosen)
+    """``docs`` with one row per distinct text, chosen as in ``copy_decisions``.
+
+    Which rows go is decided on their keys; whole rows move once at most, to
+    meet the keys of those that go.
+    """
+    keys = text_keys(docs)
+    groups = copy_groups(keys)
+    members = written(keys.join(groups.select("sha", "keep_id"), "sha").groupBy("doc_id", "sha").agg(
+        F.first("keep_id").alias("keep_id"), F.count("*").alias("n")), "copies")
+    stays = F.col("doc_id").eqNullSafe(F.col("keep_id"))
+    key = F.struct("doc_id", "sha").alias("_copy")
+    leaving, repeated = members.where(~stays | (F.col("n") > 1)).select(key), members.where(stays & (F.col("n") > 1)).select(key)
+    same = docs["doc_id"].eqNullSafe(F.col("_copy.doc_id")) & (text_digest() == F.col("_copy.sha"))
+    single = docs.join(leaving, same, "left_anti")
+    if repeated.isEmpty():
+        return single
+    return single.union(docs.join(repeated, same).dropDuplicates(["_copy"]).select(*docs.columns))
 
 
 def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -34,16 +34,23 @@ def test_without_copies_returns_whole_rows(spark):
     out = exact_copies.without_copies(docs)
     assert out.columns == docs.columns
     assert sorted((r.text or "") for r in out.collect()) == sorted({t or "" for _, t in rows})
+    once = docs.where("doc_id is not null").dropDuplicates(["doc_id"])       # ids that do not repeat
+    kept = {t or "": i for i, t in sorted((i, t) for i, t in dict(r for r in rows if r[0] is not None).items())}
+    assert {r.text or "": r.doc_id for r in exact_copies.without_copies(once).collect()} == kept
     assert exact_copies.without_copies(no_docs(spark)).count() == 0
     assert exact_copies.copy_decisions(no_docs(spark)).count() == 0
 
 
-def test_filters_merge_without_loss():
+@pytest.mark.parametrize("kinds", [1, 50, 100_000])
+def test_filters_merge_without_loss(kinds):
     rng = np.random.default_rng(1)
-    hashes = rng.integers(0, 50, 400).astype(np.uint64)
-    parts = [exact_copies.merge(p, np.ones(len(p), np.int64)) for p in np.array_split(hashes, 7)]
-    values, counts = exact_copies.merge(*(np.concatenate(x) for x in zip(*parts)))
-    assert dict(zip(values.tolist(), counts.tolist())) == Counter(hashes.tolist())
+    prints = rng.choice(rng.integers(0, 1 << exact_copies.REST_BITS, kinds).astype(np.uint64), 20_000)
+    parts = [exact_copies.merge(p, np.ones(len(p), np.int64)) for p in np.array_split(prints, 7)]
+    filters = [exact_copies.packed(*p) for p in parts]
+    opened = [exact_copies.unpacked(*f) for f in filters]
+    assert all((a == b).all() for p, q in zip(parts, opened) for a, b in zip(p, q))
+    values, counts = exact_copies.merge(*(np.concatenate(x) for x in zip(*opened)))
+    assert dict(zip(values.tolist(), counts.tolist())) == Counter(prints.tolist())
 
 
 def plain_fingerprint(text):
