@@ -5,8 +5,9 @@ ends dropped) and hashed.  Hashes are grouped over all documents; the first
 occurrence by document id and position stays, and every later one is removed.
 Each removed line keeps its offsets in the original text.
 
-Lines of fewer than ``min_words`` words repeat by chance, so a short line must
-also stand in ``MANY`` documents, or in a run of lines that repeats as a whole.
+Lines of fewer than ``min_words`` words repeat by chance, the more often the more
+documents there are.  So a short line must also stand in a certain share of all
+documents, or in a run of lines that repeats as a whole.
 Runs begin or end at each short line and go on until they have ``min_words``
 words; together they cover every shared passage of that length, wherever it
 begins.
@@ -27,7 +28,8 @@ from pyspark.sql import functions as F
 from kestrel.llm.tables import read_table, written
 
 MIN_WORDS = 10
-MANY = 10                       # documents that hold a short line which is no chance
+COMMON = 0.01                   # share of all documents that hold a short line which is no chance
+FEWEST = 10                     # such documents, however few there are in all
 
 
 def _digest(key: bytes) -> bytes:
@@ -78,34 +80,37 @@ def lines_of(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
                 i, *columns = zip(*rows) if rows else ((),) * 8
                 types = [pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.bool_(), pa.bool_()]
                 yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"].take(pa.array(i, pa.int64())), *map(pa.array, columns, types)],
-                    ["doc_id", "start", "end", "digest", "line", "lines", "short", "new"])
+                    [*(batch[c].take(pa.array(i, pa.int64())) for c in ("doc_id", "text_hash")),
+                     *map(pa.array, columns, types)],
+                    ["doc_id", "text_hash", "start", "end", "digest", "line", "lines", "short", "new"])
 
     id_type = dict(docs.dtypes)["doc_id"]
-    return docs.select("doc_id", "text").mapInArrow(
-        cut, f"doc_id {id_type}, start long, end long, digest binary, line long, lines long, "
+    return docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text").mapInArrow(
+        cut, f"doc_id {id_type}, text_hash long, start long, end long, digest binary, line long, lines long, "
              "short boolean, new boolean")
 
 
 def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """The lines to remove: ``doc_id, start, end, first_doc_id, first_start, occurrences``.
-
-    Offsets are code points of the original text.  A null id ranks first.
-    Null and empty texts have no lines.  Rows that repeat an id and a text
-    stand at the same place, so they keep the same lines.  Other columns are
-    ignored.  Occurrences of a digest are counted within each task before they
-    move, so a line that every document holds does not gather anywhere.
+    """The lines to remove: ``doc_id, text_hash, start, end, first_doc_id, first_start, occurrences``.
+
+    Offsets are code points of the original text, however long it is.  A null
+    id ranks first; rows with the same id rank by the hash of their texts.  Rows
+    that repeat both stand at the same place, so they keep the same lines.  Null
+    and empty texts have no lines, and a table without rows gives none.  Other
+    columns are ignored.  Occurrences of a digest are counted within each task
+    before they move, so a line that every document holds does not gather
+    anywhere.
     """
     units = written(lines_of(docs, min_words), "lines")
+    place = F.struct("doc_id", "text_hash", "start")
     groups = (units.groupBy("digest")
-              .agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("occurrences"),
-                   F.count_if("new").alias("holders"))
+              .agg(F.min(place).alias("first"), F.count("*").alias("occurrences"), F.count_if("new").alias("holders"))
               .where("occurrences > 1"))
-    later = written(units.join(groups, "digest")
-                    .where(~F.struct("doc_id", "start").eqNullSafe(F.col("first")))
-                    .select("doc_id", "start", "end", F.col("first.doc_id").alias("first_doc_id"),
+    common = max(FEWEST, COMMON * docs.count())
+    later = written(units.join(groups, "digest").where(~place.eqNullSafe(F.col("first")))
+                    .select("doc_id", "text_hash", "start", "end", F.col("first.doc_id").alias("first_doc_id"),
                             F.col("first.start").alias("first_start"), "occurrences", "line", "lines",
-                            (F.col("short") & (F.col("holders") < MANY)).alias("by_chance")), "repeats")
+                            (F.col("short") & (F.col("holders") < common)).alias("by_chance")), "repeats")
     lines = later.where("lines = 1")
     in_runs = later.where("lines > 1").select(F.explode(F.expr("sequence(line, line + lines - 1)")).alias("line"))
     return (lines.where("not by_chance")
@@ -118,9 +123,10 @@ def without_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataF
 
     ``removed`` lists the start and end of what was cut, in the original text.
     """
-    spans = (repeated_lines(docs, min_words).groupBy(F.col("doc_id").alias("_id"))
+    spans = (repeated_lines(docs, min_words).groupBy(F.struct("doc_id", "text_hash").alias("_row"))
              .agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("removed")))
-    joined = docs.drop("removed").join(spans, docs["doc_id"].eqNullSafe(F.col("_id")), "left").drop("_id")
+    same = docs["doc_id"].eqNullSafe(F.col("_row.doc_id")) & (F.xxhash64(docs["text"]) == F.col("_row.text_hash"))
+    joined = docs.drop("removed").join(spans, same, "left").drop("_row")
     # What stays lies between the end of one cut and the start of the next.
     cuts = F.coalesce("removed", F.array().cast("array<struct<start:bigint,end:bigint>>"))
     edges = F.concat(F.array(F.lit(0).cast("long")), F.transform(cuts, lambda c: c["end"]))

@@ -141,6 +141,70 @@ def test_short_lines_go_with_their_passage_or_when_many_hold_them(spark):
     assert all(left[i] == f"text {i}\n" for i in range(11, 30))
 
 
+def plain_repeats(docs, least=10, common=10):
+    """Places ``(id, text, start, end)`` of the lines to remove, by comparing everything with everything."""
+    places, runs = defaultdict(list), defaultdict(list)
+    for doc, text in docs:
+        own, start = [], 0
+        for line in (text or "").splitlines(keepends=True):
+            key = " ".join(line.lower().split()).strip(" .,;:!?-\"'")
+            if key:
+                own.append(((doc is not None, doc or 0, xxhash_of(text), start), start + len(line), key, len(line.split())))
+            start += len(line)
+        for line in own:
+            places[line[2]].append(line)
+        for a in range(len(own)):
+            for b in range(a + 1, len(own) + 1):
+                size = sum(u[3] for u in own[a:b])
+                forward = own[a][3] < least <= size and size - own[b - 1][3] < least
+                backward = own[b - 1][3] < least <= size and size - own[a][3] < least
+                if forward or backward:
+                    runs[tuple(u[2] for u in own[a:b])].append(own[a:b])
+    in_runs = {u[0] for found in runs.values() if len(found) > 1 for run in found
+               if run[0][0] != min(r[0][0] for r in found) for u in run}
+    gone = set()
+    for key, found in places.items():
+        for place, end, _, size in found:
+            holders = len({p[:3] for p, *_ in found})
+            if place != min(found)[0] and (size >= least or holders >= common or place in in_runs):
+                gone.add((place[1] if place[0] else None, place[2], place[3], end))
+    return gone
+
+
+def xxhash_of(text):
+    """The hash of a text as Spark has it: a signed long."""
+    return int.from_bytes(xxhash.xxh64(text.encode(), 42).digest(), "big", signed=True)
+
+
+def test_repeated_lines_match_a_plain_search(spark):
+    rng = random.Random(21)
+    lines = [words(rng, rng.choice([1, 3, 6, 12])) for _ in range(25)]
+    docs = [(rng.choice([None, *range(30)]), "\n".join(rng.choice(lines) for _ in range(rng.randint(0, 7)))) for _ in range(60)]
+    docs = list(dict.fromkeys(docs)) + [(None, None), (99, "a " * 40_000 + "\n" + lines[0])]
+    table = spark.createDataFrame([(i, t, "h") for i, t in docs], "doc_id long, text string, text_hash string")
+    got = {(r.doc_id, r.text_hash, r.start, r.end) for r in repeated_lines.repeated_lines(table).collect()}
+    assert got == plain_repeats(docs) and len(got) > 20
+    assert repeated_lines.repeated_lines(table.limit(0)).count() == 0
+
+
+def test_rows_that_share_an_id_keep_their_own_lines(spark):
+    line = "this line has been made up and it has more than ten words"
+    docs = spark.createDataFrame([(1, line), (2, f"{line}\nrest"), (2, "x" * 80), (None, "y" * 80), (None, f"z\n{line}")],
+                                 "doc_id long, text string")
+    left = {r.text for r in repeated_lines.without_repeated_lines(docs).collect()}
+    assert left == {"", "rest", "x" * 80, "y" * 80, f"z\n{line}"}
+
+
+def test_more_documents_remove_no_larger_share_of_chance_lines(spark):
+    def removed(n):
+        rng = random.Random(n)
+        docs = spark.createDataFrame([(i, f"own {i}\nchance line {rng.randrange(300)}") for i in range(n)],
+                                     "doc_id long, text string")
+        return repeated_lines.repeated_lines(docs).count() / n
+
+    assert removed(10_000) <= removed(1_000)
+
+
 def plain_hits(text, items, width=10):
     def split(t):
         return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
