@@ -206,12 +206,13 @@ class _Texts:
 
 
 def pack_texts(docs: DataFrame, tokenizer_dir: str, name: str = "byte_bpe_50k",
-               limits: Limits = Limits()) -> DataFrame:
+               limits: Limits = Limits(segments=LENGTH)) -> DataFrame:
     """Pieces of the texts of ``docs (doc_id, text)`` with their places in sequences.
 
     Returns ``doc_id, start, ids, doc_tokens, sequence_id, offset``; ``ids``
     holds little-endian 32-bit token ids, and every token of a text, with the
-    closing one, is in one piece.  All tokens bear loss.  Null and empty texts
+    closing one, is in one piece.  All tokens bear loss, and a sequence may be
+    full of texts of one token.  Null and empty texts
     have only the closing token.  Repeated rows are packed one by one, extra
     columns are ignored.  The vocabulary, a bounded file, travels with the job.
     """

@@ -228,6 +228,15 @@ def test_packed_texts_give_back_every_token(spark):
     assert packing.pack_texts(no_docs(spark), folder).count() == 0
 
 
+def test_very_short_texts_leave_no_padding(spark):
+    docs = spark.createDataFrame([(i, "a" * (i % 3)) for i in range(5000)], "doc_id long, text string").coalesce(1)
+    pieces = packing.pack_texts(docs, os.environ["TOKENIZER_DIR"]).collect()
+    filled = Counter()
+    for p in pieces:
+        filled[p.sequence_id] += len(p.ids) // 4
+    assert all(n == 1024 or n.bit_count() == 1 for n in filled.values())
+
+
 def test_examples_stay_whole_within_all_limits(spark):
     rng = random.Random(9)
     rows = [(i, n := rng.randint(1, 700), rng.randint(0, n)) for i in range(3000)] + [(-1, 2000, 0), (-2, None, None)]
