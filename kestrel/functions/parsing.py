@@ -153,14 +153,14 @@ def parse_orders(orders: DataFrame) -> tuple[DataFrame, DataFrame]:
     return rows, rejects
 
 
-def parse_log_lines(lines: DataFrame) -> DataFrame:
+def parse_log_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Type raw ``lines (line_no, log, line)`` of the behavior, login and order files.
 
     ``usable`` tells whether a line has all its fields (``login_attempt`` may be
     missing) and they read: ids and behavior times as one to eighteen digits,
     other times in the log layout, prices as plain decimals.  Nothing is trimmed
     and extra fields are ignored.  Fields that do not read, and those of other
-    logs, are null.
+    logs, are null.  Columns of ``lines`` named in ``keep`` stay.
     """
     parts = F.split(F.col("line"), ",", -1)
 
@@ -172,8 +172,8 @@ def parse_log_lines(lines: DataFrame) -> DataFrame:
         return F.when(text.rlike(EPOCH_DIGITS_PATTERN), text.try_cast("bigint"))
 
     price = field("order", "price")
-    typed = lines.select("line_no", "log", "line", parts.alias("_parts")).select(
-        "line_no", "log", "line",
+    typed = lines.select("line_no", "log", "line", *keep, parts.alias("_parts")).select(
+        "line_no", "log", "line", *keep,
         F.coalesce(digits("time"), epoch_seconds(field("login", "time")),
                    epoch_seconds(field("order", "time"))).alias("event_time"),
         *(digits(name).alias(name) for name in ("user_id", "item_id", "category_id")),

@@ -2,6 +2,7 @@
 checkpoint, and checked against the batch jobs."""
 
 import os
+from collections import Counter
 
 from compare import assert_matches_sql
 from pyspark.sql import Window
@@ -12,7 +13,7 @@ from kestrel.plans import monitoring as batch
 from kestrel.sources.tables import read_table
 from kestrel.streaming import late
 from kestrel.streaming import monitoring as S
-from kestrel.streaming.patterns import failure_pairs_stream, judged_orders_stream
+from kestrel.streaming.patterns import FailurePairs, JudgedOrders
 
 
 def same(a, b, cols):
@@ -48,7 +49,6 @@ def test_ranking_goes_on_after_a_finished_run(spark, sf0001, tmp_path):
         if i in (0, 3):
             assert same(ranking.result(), expected, expected.columns)
     assert ranking.late().count() == 0
-    assert len(os.listdir(f"{folder}/state")) <= 4
 
 
 def test_url_ranking_keeps_very_long_times(spark, tmp_path):
@@ -64,7 +64,7 @@ def test_url_ranking_keeps_very_long_times(spark, tmp_path):
 
 def test_login_pairs_stream_equals_batch(spark, sf0001, tmp_path):
     logins, _ = parsing.parse_logins(read_table(spark, sf0001, "login_events"))
-    stream = in_parts(spark, str(tmp_path), lambda folder: failure_pairs_stream(spark, folder), logins,
+    stream = in_parts(spark, str(tmp_path), lambda folder: FailurePairs(spark, folder), logins,
                       "event_time", 3)
     out, expected = stream.result(), batch.login_fail_alerts(spark, sf0001)
     assert out.count() == out.select("first_seq", "second_seq").distinct().count()
@@ -77,10 +77,12 @@ ORDER_COLUMNS = ["create_seq", "order_id", "create_time", "outcome", "pay_seq",
 
 def test_order_stream_equals_batch(spark, sf0001, tmp_path):
     orders, _ = parsing.parse_orders(read_table(spark, sf0001, "order_events"))
-    stream = in_parts(spark, str(tmp_path), lambda folder: judged_orders_stream(spark, folder), orders,
+    stream = in_parts(spark, str(tmp_path), lambda folder: JudgedOrders(spark, folder), orders,
                       "event_time", 3)
     assert same(stream.result(), batch.judge_creations(orders), ORDER_COLUMNS)
-    assert len(os.listdir(tmp_path / "state" / "state")) <= 3
+    # What no later row can change has left the state.
+    newest = orders.agg(F.max("event_time")).first()[0]
+    assert all(e.time > newest - 600 - 900 for e in stream.waiting().collect())
 
 
 def test_pattern_streams_raise_results_once_and_when_certain(spark, tmp_path):
@@ -88,12 +90,13 @@ def test_pattern_streams_raise_results_once_and_when_certain(spark, tmp_path):
     steps = [[(1, "a", "1", 1000), (2, "b", "1", 1000)], [(3, "a", "2", 1050)], [(4, "c", "1", 1200)],
              [(5, "a", "2", 1040)], [(6, "d", "1", 2000)], [(7, "d", "2", 2010)]]
     schema = "seq long, order_id string, status string, event_time long, price double"
-    raised = []
+    raised, before = [], Counter()
     for part in steps:
-        stream = judged_orders_stream(spark, str(tmp_path / "state"), "15 minutes", "100 seconds")
+        stream = JudgedOrders(spark, str(tmp_path / "state"), "15 minutes", "100 seconds")
         deliver(spark, stream, str(tmp_path / "inbox"), [(*row, 1.5) for row in part], schema)
-        found = spark.read.parquet(str(tmp_path / "state" / "found")).where(F.col("batch") == len(raised))
-        raised.append(sorted((r.create_seq, r.pay_seq) for r in found.collect()))
+        found = Counter((r.seq, r.other_seq) for r in stream.found().collect())
+        raised.append(sorted((found - before).elements()))
+        before = found
     # The payment of 1040 comes when the clock stands at 1100: it is late and changes nothing.
     assert raised == [[], [], [(1, 3)], [], [(2, None)], []]
     assert sorted((r.create_seq, r.pay_seq) for r in stream.result().collect()) == [
@@ -104,10 +107,10 @@ def test_pattern_streams_raise_results_once_and_when_certain(spark, tmp_path):
 def test_live_alerts_match_their_statement_and_set_lines_aside(spark, sf001, tmp_path):
     folder = str(tmp_path / "alerts")
     assert_matches_sql(S.live_alerts(spark, sf001, folder=folder), sf001, S.LIVE_ALERTS_SQL)
-    for log in ("login", "order"):
-        assert spark.read.parquet(f"{folder}/{log}/late").count() > 0
+    alerts = S.LiveAlerts(spark, folder)
+    assert alerts.logins.late().count() > 0 and alerts.orders.late().count() > 0
     typed = parsing.parse_log_lines(read_table(spark, sf001, "log_deliveries")).where("log <> 'behavior' AND NOT usable")
-    kept = spark.read.parquet(f"{folder}/lines").where("kind = 'unusable'")
+    kept = spark.read.parquet(f"{folder}/unusable")
     assert typed.count() > 0 and same(kept, typed, ["line_no", "log", "line"])
 
 
@@ -124,13 +127,16 @@ def test_late_rows_are_dropped_not_miscounted(spark, tmp_path):
     assert [tuple(r) for r in ranking.late().collect()] == [(1080, 5)]
 
 
-def test_late_rows_are_counted_as_rows_of_the_log(spark):
-    # Made-up rows in two batches: five of the second lie far behind the first.
-    rows = [(0, 100_000)] + [(1, 1000 + i % 2) for i in range(5)] + [(1, 99_990)]
-    batched = spark.createDataFrame(rows, "_batch int, ts long")
-    assert [tuple(r) for r in late.behind_watermark(batched, "ts", "1 minute", "2 seconds").collect()] == [(1002, 5)]
-    windows = late.left_out_of_windows(batched, "ts", "1 minute", "2 minutes", "1 minute", F.lit(True))
-    assert sorted(map(tuple, windows.collect())) == [(1020, 5), (1080, 5)]
+def test_streams_count_what_they_leave_out(spark, sf0001):
+    got = {(r.query, r.window_end): r.rows_dropped for r in late.late_rows_dropped(spark, sf0001, batches=3).collect()}
+    parts = late.in_batches(read_table(spark, sf0001, "behavior_events"), F.monotonically_increasing_id(), 3).select(
+        "_batch", "ts", "behavior").collect()
+    expected = Counter()
+    for r in parts:
+        clock = max((x.ts for x in parts if x._batch < r._batch), default=3600) - 3600 if r.behavior == "pv" else 0
+        expected.update(("hot_items_stream", end) for end in range(r.ts // 300 * 300 + 300, r.ts // 300 * 300 + 3900, 300)
+                        if end <= clock)
+    assert {k: n for k, n in got.items() if k[0] == "hot_items_stream"} == expected and expected
 
 
 def test_deliveries_rank_like_the_whole_log_when_none_is_late(spark, sf0001, tmp_path):
@@ -189,7 +195,7 @@ def test_order_stream_in_arrival_order(spark, sf0001, tmp_path):
     newest = Window.orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
     lag = orders.select(F.max("event_time").over(newest).alias("m"), "event_time")
     assert lag.where(F.col("m") - F.col("event_time") > 600).count() == 0
-    stream = in_parts(spark, str(tmp_path), lambda folder: judged_orders_stream(spark, folder), orders, "seq", 4)
+    stream = in_parts(spark, str(tmp_path), lambda folder: JudgedOrders(spark, folder), orders, "seq", 4)
     assert same(stream.result(), batch.judge_creations(parsed), ORDER_COLUMNS)
 
 
