@@ -5,7 +5,7 @@ a reload is empty or fails, then flattens and enriches the batch's messages
 exactly as the batch job does and writes element messages and rejects.  The
 batch output goes to ``<output>/batch=<id>``, overwritten if the batch is
 replayed after a failure, so a restart from the checkpoint neither loses nor
-repeats rows; with a topic sink the guarantee is at least once.
+repeats rows; with topics as output each message arrives at least once.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from kestrel.plans.etl import OUTPUT_COLUMNS, flatten_enrich, usable_snapshots
 from kestrel.session import delete_folder, fresh_path, path_exists, use_utc
+from kestrel.sources.kafka import read_topic, write_topic
 from kestrel.sources.tables import SCHEMAS, read_table, stream_table
 
 log = logging.getLogger(__name__)
@@ -72,6 +73,16 @@ def parquet_batches(output: str):
     return write
 
 
+def separate_outputs(elements: Callable[[DataFrame], None], rejects: Callable[[DataFrame], None]):
+    """Sink handing element messages and rejected ones to a writer each, from one pass."""
+    def write(routed: DataFrame, batch_id: int) -> None:
+        routed.persist()
+        elements(routed.where(F.col("route") == "element"))
+        rejects(routed.where(F.col("route") == "reject"))
+        routed.unpersist()
+    return write
+
+
 def start_etl_stream(spark: SparkSession, messages: DataFrame, lookup: LastGoodLookup,
                      checkpoint: str, sink, trigger: dict | None = None):
     """Start the ETL over a message stream; ``sink(routed, batch_id)`` writes
@@ -85,11 +96,20 @@ def start_etl_stream(spark: SparkSession, messages: DataFrame, lookup: LastGoodL
             .start())
 
 
+def start_topic_etl(spark: SparkSession, servers: str, source: str, target: str, reject_topic: str,
+                    lookup: LastGoodLookup, checkpoint: str, trigger: dict | None = None):
+    """The ETL from topic to topic: one message per element to ``target``, and
+    messages that do not read, as they came, to ``reject_topic``."""
+    sink = separate_outputs(lambda rows: write_topic(rows, servers, target),
+                            lambda rows: write_topic(rows, servers, reject_topic, "value"))
+    return start_etl_stream(spark, read_topic(spark, servers, source), lookup, checkpoint, sink, trigger)
+
+
 def etl_flatten_enrich_stream(spark: SparkSession, tables_dir: str, checkpoint: str | None = None,
                               output: str | None = None,
                               trigger: dict | None = None) -> DataFrame:
     """Replay the message table as a topic through the streaming ETL, from the
-    earliest offset, and return the element messages written."""
+    earliest offset, and return the element messages written; none for an empty table."""
     use_utc(spark)
     base = fresh_path(spark, "etl_stream") if not (checkpoint and output) else None
     checkpoint = checkpoint or f"{base}/checkpoint"
@@ -100,5 +120,8 @@ def etl_flatten_enrich_stream(spark: SparkSession, tables_dir: str, checkpoint:
     query = start_etl_stream(spark, messages, lookup, checkpoint, parquet_batches(output),
                              trigger or {"availableNow": True})
     query.awaitTermination()
-    return (spark.read.parquet(output).where(F.col("route") == "element")
+    schema = flatten_enrich(read_table(spark, tables_dir, "measurement_messages"), lookup.refresh()).schema
+    if not path_exists(spark, output):
+        return spark.createDataFrame([], schema).select(*OUTPUT_COLUMNS)
+    return (spark.read.schema(schema).parquet(output).where(F.col("route") == "element")
                  .select(*OUTPUT_COLUMNS))

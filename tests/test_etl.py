@@ -137,3 +137,43 @@ def test_last_good_lookup_survives_empty_and_failed_reloads(spark):
     first = sorted(r.snapshot_id for r in lookup.refresh().collect())
     assert sorted(r.snapshot_id for r in lookup.refresh().collect()) == first
     assert sorted(r.snapshot_id for r in lookup.refresh().collect()) == first
+
+
+def test_empty_topic_gives_no_elements(spark, sf0001, tmp_path):
+    from kestrel.sources.tables import read_table
+    from kestrel.streaming.etl import etl_flatten_enrich_stream
+
+    for name in ("measurement_messages", "area_snapshots"):
+        table = read_table(spark, sf0001, name)
+        (table.limit(0) if name == "measurement_messages" else table).write.parquet(str(tmp_path / f"{name}.parquet"))
+    assert etl_flatten_enrich_stream(spark, str(tmp_path)).count() == 0
+
+
+def test_elements_and_rejects_go_to_different_writers(spark, sf0001, tmp_path):
+    from kestrel.plans import etl
+    from kestrel.sources.tables import read_table, stream_table
+    from kestrel.streaming.etl import LastGoodLookup, separate_outputs, start_etl_stream
+
+    def writer(name):
+        return lambda rows: rows.write.mode("append").parquet(str(tmp_path / name))
+
+    lookup = LastGoodLookup(spark, lambda: read_table(spark, sf0001, "area_snapshots"))
+    start_etl_stream(spark, stream_table(spark, sf0001, "measurement_messages"), lookup, str(tmp_path / "checkpoint"),
+                     separate_outputs(writer("elements"), writer("rejects")), {"availableNow": True}).awaitTermination()
+    elements, rejected = (spark.read.parquet(str(tmp_path / name)) for name in ("elements", "rejects"))
+    assert elements.where("message is null").count() == 0
+    assert elements.count() == etl.etl_flatten_enrich(spark, sf0001).count()
+    assert sorted(rejected.select("msg_offset", "reason", "value").collect()) == sorted(
+        etl.rejects(read_table(spark, sf0001, "measurement_messages")).collect())
+
+
+def test_whatever_follows_a_message_makes_it_invalid(spark):
+    from kestrel.functions.json import parse_envelopes
+
+    # Texts made up to look like the end of the object that a message is parsed in.
+    good = ['{"data":[]}', ' {"data":[{"a":"}"}]} ', '{"v":1,"data":[]}']
+    bad = ['{"data":[]} x', '{"data":[]}}', '{"data":[]},"w":1', '{"data":[]},"end":0} x', '{"data":[]},"v":{}', "", "{", "[]", None,
+           '{"data":[],"data":[]}', '{"data":[]}{"data":[]}', '{"data":[]},']
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(good + bad)], "msg_offset int, value string")
+    got = {r.msg_offset: r.reason for r in parse_envelopes(rows).select("msg_offset", "reason").collect()}
+    assert got == {i: None if i < len(good) else "invalid_json" for i in range(len(good + bad))}

@@ -86,3 +86,14 @@ def test_reloading_a_table_leaves_one_copy(spark):
     assert spark.table("default.one_copy").count() == 3
     folder = work_dir(spark).removeprefix("file:")
     assert len([name for name in os.listdir(folder) if name.startswith("table-default.one_copy")]) == 1
+
+
+def test_a_stream_prints_its_rows(spark, tmp_path):
+    from kestrel.sources.text import read_lines, to_console
+
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.log").write_text("a line to print\n")
+    query = to_console(read_lines(spark, str(tmp_path / "in"), streaming=True))
+    query.processAllAvailable()
+    query.stop()
+    assert sum(p["numInputRows"] for p in query.recentProgress) == 1
