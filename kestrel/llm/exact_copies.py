@@ -162,8 +162,9 @@ def without_copies(docs: DataFrame) -> DataFrame:
     """
     keys = text_keys(docs)
     groups = copy_groups(keys)
-    members = written(keys.join(groups.select("sha", "keep_id"), "sha").groupBy("doc_id", "sha").agg(
-        F.first("keep_id").alias("keep_id"), F.count("*").alias("n")), "copies")
+    # Counted before the join, so that the members of a large group can be dealt to many tasks.
+    members = written(keys.groupBy("sha", "doc_id").agg(F.count("*").alias("n")).join(
+        groups.select("sha", "keep_id"), "sha"), "copies")
     stays = F.col("doc_id").eqNullSafe(F.col("keep_id"))
     key = F.struct("doc_id", "sha").alias("_copy")
     leaving, repeated = members.where(~stays | (F.col("n") > 1)).select(key), members.where(stays & (F.col("n") > 1)).select(key)
