@@ -11,6 +11,7 @@ it fits into the document and that all words are equal is checked on the spot.
 from __future__ import annotations
 
 import string
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from kestrel.llm.tables import read_table, written
 
 WIDTH = 10
-BLOCK = 200_000                 # windows broadcast at once; further ones follow in blocks
+BLOCK = 200_000                 # windows or words broadcast at once; further ones follow in blocks
 BREAKS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
@@ -54,12 +55,21 @@ def _occurrences(docs: DataFrame) -> DataFrame:
             .select("*", F.posexplode_outer("words").alias("place", "w")).withColumn("w", F.lower("w")))
 
 
-def rarest_words(docs: DataFrame, windows: DataFrame) -> DataFrame:
-    """``windows`` with their rarest word in ``docs`` and its place in the window."""
+def rarest_words(docs: DataFrame, windows: DataFrame, block: int = BLOCK) -> DataFrame:
+    """``windows`` with their rarest word in ``docs`` and its place in the window.
+
+    Words are counted in blocks of bounded size, whose counts meet the windows
+    without gathering those that hold a frequent word.
+    """
     wanted = windows.select(F.explode("window").alias("w")).select(F.lower("w").alias("w")).distinct()
-    counts = (_occurrences(docs).select("w").join(F.broadcast(wanted), "w").groupBy("w").count())
-    return (windows.select("window", "items", F.posexplode("window").alias("place_in", "w"))
-            .withColumn("w", F.lower("w")).join(counts, "w")
+    places = windows.select("window", "items", F.posexplode("window").alias("place_in", "w")).withColumn("w", F.lower("w"))
+    blocks = max(1, -(-wanted.count() // block))
+    counted = []
+    for i in range(blocks):
+        own = F.pmod(F.xxhash64("w"), F.lit(blocks)) == i
+        counts = _occurrences(docs).select("w").join(F.broadcast(wanted.where(own)), "w").groupBy("w").count()
+        counted.append(places.where(own).join(F.broadcast(counts), "w"))
+    return (reduce(DataFrame.union, counted)
             .groupBy("window").agg(F.min(F.struct("count", "w", "place_in")).alias("rarest"),
                                    F.count("*").alias("found"), F.first("items").alias("items"))
             .where(F.col("found") == F.size("window"))
