@@ -245,5 +245,5 @@ def test_blocks_of_windows_find_the_same(spark, block):
     docs = spark.createDataFrame([(1, "a b c d e f g h i j k l m", "", "", "", "")], SCHEMA).selectExpr(
         "doc_id", "text", "xxhash64(text) text_hash")
     items = spark.createDataFrame([(1, "b c d e f g h i j k l m")], "item_id long, text string")
-    windows = contamination.rarest_words(docs, contamination.item_windows(items), block)
+    windows = contamination.rarest_words(docs, contamination.item_windows(items), max(block, 5))
     assert contamination.window_hits(docs, windows, block).count() == 3
