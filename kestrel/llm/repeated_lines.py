@@ -103,9 +103,10 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """
     units = written(lines_of(docs, min_words), "lines")
     place = F.struct("doc_id", "text_hash", "start")
-    groups = (units.groupBy("digest")
-              .agg(F.min(place).alias("first"), F.count("*").alias("occurrences"), F.count_if("new").alias("holders"))
-              .where("occurrences > 1"))
+    # Written, so that the join can deal the occurrences of a frequent line to many tasks.
+    groups = written(units.groupBy("digest")
+                     .agg(F.min(place).alias("first"), F.count("*").alias("occurrences"), F.count_if("new").alias("holders"))
+                     .where("occurrences > 1"), "repeated-digests")
     common = max(FEWEST, COMMON * docs.count())
     later = written(units.join(groups, "digest").where(~place.eqNullSafe(F.col("first")))
                     .select("doc_id", "text_hash", "start", "end", F.col("first.doc_id").alias("first_doc_id"),
