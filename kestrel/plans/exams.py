@@ -7,7 +7,7 @@ distinct ``(class_id, name, age, gender)``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kestrel.functions.parsing import strict_int
@@ -102,6 +102,29 @@ def strong_rows_with_name_totals(typed: DataFrame, total: int, subject: str, sco
     return rows.join(names, "name").select(*COLUMNS, "total_score", "average_score")
 
 
+def places(typed: DataFrame) -> DataFrame:
+    """Everyone's total over their best score in each subject, with their places.
+
+    A place is one more than the number of people with a higher total.  People
+    are counted per class and total first, so the places are worked out over the
+    distinct totals and not over one long list of people.
+    """
+    best = typed.groupBy(*PERSON, "subject").agg(F.max("score").alias("score"))
+    people = best.groupBy(*PERSON).agg(F.count("score").alias("subject_count"), F.sum("score").alias("total_score"))
+    in_class = (people.where(F.col("total_score").isNotNull()).groupBy("class_id", "total_score")
+                .agg(F.count("*").alias("n")))
+    in_school = in_class.groupBy("total_score").agg(F.sum("n").alias("n"))
+
+    def placed(counts: DataFrame, name: str, *group: str) -> DataFrame:
+        higher = (Window.partitionBy(*group).orderBy(F.desc("total_score"))
+                  .rowsBetween(Window.unboundedPreceding, -1))
+        return counts.select(*group, "total_score", (F.coalesce(F.sum("n").over(higher), F.lit(0)) + 1).alias(name))
+
+    return (people.join(placed(in_class, "class_place", "class_id"), ["class_id", "total_score"], "left")
+            .join(placed(in_school, "school_place"), "total_score", "left")
+            .select(*PERSON, "subject_count", "total_score", "class_place", "school_place"))
+
+
 # ------------------------------------------------------------ jobs
 
 
@@ -118,6 +141,11 @@ def exam_roster(spark: SparkSession, tables_dir: str) -> DataFrame:
     return roster(sheet(spark, tables_dir))
 
 
+def exam_places(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ranking list of the exam, by class and for the whole school."""
+    return places(sheet(spark, tables_dir))
+
+
 def count_by_age_band(spark: SparkSession, tables_dir: str, pivot: int = 20) -> DataFrame:
     """People under, at and over the pivot age; a null age gives a null band."""
     return people_by_age(roster(sheet(spark, tables_dir)), pivot)
@@ -282,3 +310,13 @@ SELECT t.class_id, t.name, t.age, t.gender, t.subject, t.score, n.total_score, n
 FROM t JOIN n ON n.name = t.name
 WHERE t.subject = 'math' AND t.score >= 70 AND t.age >= 19
 """
+
+EXAM_PLACES_SQL = f"""
+WITH b AS (SELECT class_id, name, age, gender, subject, max(score) AS score FROM {_TYPED} GROUP BY ALL),
+p AS (SELECT class_id, name, age, gender, count(score) AS subject_count, CAST(sum(score) AS BIGINT) AS total_score
+      FROM b GROUP BY ALL)
+SELECT *, CASE WHEN total_score IS NOT NULL THEN
+              rank() OVER (PARTITION BY class_id ORDER BY total_score DESC NULLS LAST) END AS class_place,
+       CASE WHEN total_score IS NOT NULL THEN rank() OVER (ORDER BY total_score DESC NULLS LAST) END AS school_place
+FROM p
+"""

@@ -17,18 +17,29 @@ DAY = 86_400
 # ---------------------------------------------------------------- shoppers
 
 
-def viewed_together(behavior: DataFrame, n: int = 10) -> DataFrame:
+def viewed_together(behavior: DataFrame, n: int = 10, block_items: int = 1000) -> DataFrame:
     """For each item, the ``n`` others that most of its viewers also viewed.
 
     Views are reduced to distinct users and items first.  Each pair of a user's
     items is made once and counted within its task before it moves; both of its
-    directions come from that one count.  A user with very many items is a
-    skewed join key, which adaptive execution splits.
+    directions come from that one count.  The items of a user with more than
+    ``block_items`` are dealt to blocks by hash, and each two blocks meet under
+    a key of their own, so that the pairs of a busy user spread over many tasks.
     """
     views = monitoring.page_views(behavior).select("user_id", "item_id").distinct()
-    others = views.select("user_id", F.col("item_id").alias("other_item_id"))
-    shared = (views.join(others, "user_id").where("item_id < other_item_id")
-              .groupBy("item_id", "other_item_id").agg(F.count("*").alias("shared_users")))
+    busy = (views.groupBy("user_id").agg(F.ceil(F.count("*") / block_items).cast("int").alias("_blocks"))
+            .where(F.col("_blocks") > 1))
+    dealt = (views.join(busy, "user_id", "left").withColumn("_blocks", F.coalesce("_blocks", F.lit(1)))
+             .withColumn("_own", F.pmod(F.xxhash64("item_id"), F.col("_blocks")).cast("int")))
+    ones = dealt.select("user_id", "item_id", F.col("_own").alias("_low"),
+                        F.explode(F.sequence("_own", F.col("_blocks") - 1)).alias("_high"))
+    others = dealt.select("user_id", F.col("item_id").alias("other_item_id"), F.col("_own").alias("_high"),
+                          F.explode(F.sequence(F.lit(0), "_own")).alias("_low"))
+    shared = (ones.join(others, ["user_id", "_low", "_high"])
+              .where((F.col("_low") < F.col("_high")) | (F.col("item_id") < F.col("other_item_id")))
+              .groupBy(F.least("item_id", "other_item_id").alias("item_id"),
+                       F.greatest("item_id", "other_item_id").alias("other_item_id"))
+              .agg(F.count("*").alias("shared_users")))
     both_ways = shared.select("shared_users", F.inline(F.array(
         F.struct(F.col("item_id").alias("item_id"), F.col("other_item_id").alias("other_item_id")),
         F.struct(F.col("other_item_id").alias("item_id"), F.col("item_id").alias("other_item_id")))))
@@ -100,6 +111,40 @@ def visit_sessions(spark: SparkSession, tables_dir: str, pause="30 minutes",
     return visits(monitoring.parse_access_log(spark, tables_dir, quarantine), pause)
 
 
+def moves_between_pages(lines: DataFrame, pause="30 minutes", block="6 hours") -> DataFrame:
+    """How often visitors went from one URL to another, or left (a null ``next_url``).
+
+    ``lines`` is the output of :func:`kestrel.functions.parsing.parse_access_log`.
+    Each line looks back at the one before it in its visit.  A URL's exits are
+    its lines that no other line looks back at, so every number comes from one
+    count of URL pairs.
+    """
+    known = with_latest_before(
+        lines.select("user_id", "line_no", "event_time", "url"), "user_id",
+        floor_div(F.col("event_time"), seconds(block)), ["event_time", "line_no"],
+        before=F.struct("event_time", "line_no", "url"))
+    same_visit = F.col("event_time") - F.col("before.event_time") < seconds(pause)
+    pairs = known.groupBy(F.when(same_visit, F.col("before.url")).alias("from"), "url").agg(F.count("*").alias("n"))
+    none = F.lit(0).cast("long")
+    counts = pairs.select(F.inline(F.array(
+        F.struct(F.col("from").alias("url"), F.col("url").alias("next_url"), F.col("n").alias("moves"),
+                 none.alias("lines")),
+        F.struct(F.col("url"), F.lit(None).cast("string").alias("next_url"), none.alias("moves"),
+                 F.col("n").alias("lines"))))).where(F.col("url").isNotNull())
+    pages = counts.groupBy("url").agg(F.sum("lines").alias("all"), F.sum("moves").alias("left_by_link"))
+    moves = counts.groupBy("url", "next_url").agg(F.sum("moves").alias("moves"))
+    count = F.when(F.col("next_url").isNull(), F.col("all") - F.col("left_by_link")).otherwise(F.col("moves"))
+    return (moves.join(pages, "url").select("url", "next_url", count.alias("move_count"),
+                                            (count / F.col("all")).alias("share"))
+            .where(F.col("move_count") > 0))
+
+
+def page_flow(spark: SparkSession, tables_dir: str, pause="30 minutes",
+              quarantine: str | None = None) -> DataFrame:
+    """Where visitors go from each page of the site, and how often they leave there."""
+    return moves_between_pages(monitoring.parse_access_log(spark, tables_dir, quarantine), pause)
+
+
 # ---------------------------------------------------------------- logins
 
 
@@ -166,6 +211,14 @@ SELECT user_id, visit_no, min(event_time) AS start_time, max(event_time) AS end_
 FROM v GROUP BY 1, 2
 """
 
+PAGE_FLOW_SQL = f"""
+WITH n AS (SELECT url, lead(event_time) OVER w - event_time AS wait, lead(url) OVER w AS after
+           FROM ({monitoring.PARSE_ACCESS_LOG_SQL}) WINDOW w AS (PARTITION BY user_id ORDER BY event_time, line_no))
+SELECT url, CASE WHEN wait < 1800 THEN after END AS next_url, count(*) AS move_count,
+       count(*) / sum(count(*)) OVER (PARTITION BY url) AS share
+FROM n GROUP BY 1, 2
+"""
+
 GUESSED_LOGINS_SQL = f"""
 WITH l AS (SELECT * FROM ({monitoring.PARSE_LOGINS_SQL}) WHERE failed OR login_attempt IS NULL),
 s AS (SELECT seq, username, event_time, ip,

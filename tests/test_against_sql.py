@@ -6,7 +6,7 @@ import os
 import pytest
 from compare import assert_matches_sql
 
-from kestrel.plans import enrollment, etl, exams, monitoring, order_table, raw_logs, visitors
+from kestrel.plans import enrollment, etl, exams, monitoring, order_table, raw_logs, shopping, visitors
 from kestrel.streaming import etl as etl_stream
 from kestrel.streaming import monitoring as streams
 
@@ -70,7 +70,12 @@ BATCH = [
     (visitors.visitor_retention, visitors.VISITOR_RETENTION_SQL),
     (visitors.visit_sessions, visitors.VISIT_SESSIONS_SQL),
     (visitors.guessed_logins, visitors.GUESSED_LOGINS_SQL),
+    (visitors.page_flow, visitors.PAGE_FLOW_SQL),
+    (shopping.abandoned_carts, shopping.ABANDONED_CARTS_SQL),
+    (shopping.suggested_items, shopping.SUGGESTED_ITEMS_SQL),
+    (exams.exam_places, exams.EXAM_PLACES_SQL),
     (order_table.order_tracker, order_table.ORDER_TRACKER_SQL),
+    (order_table.sales_by_day, order_table.SALES_BY_DAY_SQL),
     (raw_logs.raw_log_load, raw_logs.RAW_LOG_LOAD_SQL),
     (raw_logs.order_rejects, raw_logs.ORDER_REJECTS_SQL),
 ]
