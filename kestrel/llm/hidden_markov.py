@@ -39,6 +39,8 @@ INDEX_BITS = 18                 # of a code: the word's number within its class
 BLOCK_WORDS = 200_000           # distinct words after which a block is closed
 BLOCK_TOKENS = 2_000_000
 RUN = 256                       # training cuts texts into runs of this many tokens
+CONTEXT = 16                    # tokens read on either side of a run
+RUNS_AT_ONCE = 512
 PRIOR = 50.0                    # weight of the overall class frequencies in each state
 START_RUNS = 600                # runs behind the starting point
 
@@ -160,32 +162,47 @@ def class_totals(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return tokens, words
 
 
-def _runs(parts: list[np.ndarray]) -> Iterator[list[np.ndarray]]:
-    """The texts' classes in runs, a bounded number of runs at a time."""
-    runs = [p[i:i + RUN] for p in parts for i in range(0, len(p), RUN)]
-    runs.sort(key=len, reverse=True)
-    for i in range(0, len(runs), 1024):
-        yield runs[i:i + 1024]
+class _Run(NamedTuple):
+    """A stretch of a text, with the neighbours that tell the states at its ends."""
+    classes: np.ndarray
+    first: int                  # of the stretch within ``classes``
+    length: int
+    begins: bool                # the text begins here
+
+
+def _runs(parts: list[np.ndarray]) -> Iterator[list[_Run]]:
+    """The texts in runs, a bounded number of runs at a time, longest first."""
+    runs = [_Run(p[max(i - CONTEXT, 0):i + RUN + CONTEXT], min(i, CONTEXT), min(RUN, len(p) - i), i == 0)
+            for p in parts for i in range(0, len(p), RUN)]
+    runs.sort(key=lambda r: len(r.classes), reverse=True)
+    for i in range(0, len(runs), RUNS_AT_ONCE):
+        yield runs[i:i + RUNS_AT_ONCE]
 
 
 def expected_counts(model: Model, parts: list[np.ndarray]) -> np.ndarray:
     """Forward-backward over the given texts.
 
     Rows of the result: expected emissions of each class, then moves out of
-    each state, then starts; columns are states.
+    each state, then starts; columns are states.  Every token, every move
+    between two tokens and every beginning of a text counts once, wherever the
+    texts are cut into runs.
     """
     states = len(model.start)
     out = np.zeros((CLASSES + 1 + states + 1, states))
+    usual = np.linalg.matrix_power(model.move, 256)[0]      # states far from the start of a text
     for runs in _runs(parts):
-        lengths = np.array([len(r) for r in runs])
+        lengths = np.array([len(r.classes) for r in runs])
         steps, n = int(lengths[0]), len(runs)
         classes = np.zeros((steps, n), np.int64)
         for i, r in enumerate(runs):
-            classes[:len(r), i] = r
+            classes[:len(r.classes), i] = r.classes
+        first, begins = np.array([r.first for r in runs]), np.array([r.begins for r in runs])
+        time = np.arange(steps)[:, None]
+        own = (time >= first) & (time < first + np.array([r.length for r in runs]))
         alive = np.searchsorted(-lengths, -np.arange(steps), side="left")   # runs longer than t
         seen = model.emit[classes]
         forward, scale = np.zeros((steps, n, states)), np.ones((steps, n))
-        now = model.start * seen[0]
+        now = np.where(begins[:, None], model.start, usual) * seen[0]
         for t in range(steps):
             if t:
                 now = (forward[t - 1, :alive[t]] @ model.move) * seen[t, :alive[t]]
@@ -197,12 +214,11 @@ def expected_counts(model: Model, parts: list[np.ndarray]) -> np.ndarray:
             belief = forward[t, :m] * later[:m]
             if t:
                 ahead = seen[t, :m] * later[:m] / scale[t, :m, None]
-                out[CLASSES + 1:-1] += model.move * (forward[t - 1, :m].T @ ahead)
+                out[CLASSES + 1:-1] += model.move * (forward[t - 1, :m].T @ (ahead * own[t, :m, None]))
                 later[:m] = ahead @ model.move.T
             forward[t, :m] = belief
-        out[-1] += forward[0].sum(0)
-        mask = np.arange(steps)[:, None] < lengths
-        flat, beliefs = classes[mask], forward[mask]
+        out[-1] += forward[0, begins].sum(0)
+        flat, beliefs = classes[own], forward[own]
         for s in range(states):
             out[:CLASSES + 1, s] += np.bincount(flat, beliefs[:, s], CLASSES + 1)
     return out

@@ -43,6 +43,33 @@ def test_training_raises_the_likelihood():
     assert hmm.log10_forward(last, parts).sum() > hmm.log10_forward(first, parts).sum()
 
 
+def test_cutting_texts_into_runs_changes_no_count():
+    rng = np.random.default_rng(5)
+    start, move = rng.dirichlet([1] * 3), rng.dirichlet([2] * 3, 3)
+    model = hmm.Model(start, move, rng.random((hmm.CLASSES + 1, 3)))
+    texts = [rng.integers(0, 30, n) for n in (1, hmm.RUN, hmm.RUN + 1, 3 * hmm.RUN + 7)]
+    want = np.zeros((hmm.CLASSES + 5, 3))
+    for text in texts:
+        seen = model.emit[text]
+        forward, later = [start * seen[0]], [np.ones(3)]
+        for now in seen[1:]:
+            forward.append(forward[-1] / forward[-1].sum() @ move * now)
+        for now in seen[:0:-1]:
+            back = move @ (now * later[-1])
+            later.append(back / back.sum())
+        later.reverse()
+        beliefs = np.array([f * b / (f @ b) for f, b in zip(forward, later)])
+        np.add.at(want, text, beliefs)
+        want[-1] += beliefs[0]
+        for before, now, after in zip(forward, seen[1:], later[1:]):
+            both = before[:, None] * move * (now * after)
+            want[hmm.CLASSES + 1:-1] += both / both.sum()
+    found = hmm.expected_counts(model, texts)
+    assert np.isclose(found[-1].sum(), len(texts))
+    assert np.isclose(found[hmm.CLASSES + 1:-1].sum(), sum(len(t) - 1 for t in texts))
+    assert np.allclose(found, want, atol=1e-4)
+
+
 def test_long_texts_alone_give_states_that_differ(spark):
     rng = random.Random(2)
     topics = [[f"{t}{i}" for i in range(30)] for t in "ab"]
