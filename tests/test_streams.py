@@ -62,6 +62,19 @@ def test_url_ranking_keeps_very_long_times(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path / "urls" / "unusable")).count() == 1
 
 
+def test_state_has_no_more_parts_than_run_at_once(spark, tmp_path):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 50)
+    try:
+        deliver(spark, FailurePairs(spark, str(tmp_path / "state")), str(tmp_path / "inbox"),
+                [(1, 10, "10.0.0.1", "u", "FAILED")], "seq long, event_time long, ip string, username string, login_attempt string")
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "50"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    parts = spark.read.format("state-metadata").load(str(tmp_path / "state" / "checkpoint")).select("numPartitions").distinct()
+    assert [r[0] for r in parts.collect()] == [spark.sparkContext.defaultParallelism]
+
+
 def test_login_pairs_stream_equals_batch(spark, sf0001, tmp_path):
     logins, _ = parsing.parse_logins(read_table(spark, sf0001, "login_events"))
     stream = in_parts(spark, str(tmp_path), lambda folder: FailurePairs(spark, folder), logins,
