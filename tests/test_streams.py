@@ -75,6 +75,15 @@ def test_state_has_no_more_parts_than_run_at_once(spark, tmp_path):
     assert [r[0] for r in parts.collect()] == [spark.sparkContext.defaultParallelism]
 
 
+def test_ranking_keeps_many_rows_in_an_element_of_its_state(spark, tmp_path):
+    rows = [(1, item, 1, "pv", 1000) for item in range(4000)]
+    ranking = S.hot_items_ranking(spark, str(tmp_path / "ranking"))
+    deliver(spark, ranking, str(tmp_path / "inbox"), rows, "user_id long, item_id long, category_id long, behavior string, ts long")
+    kept = spark.read.format("statestore").option("stateVarName", "entries").load(str(tmp_path / "ranking" / "checkpoint"))
+    assert 0 < kept.count() <= 16
+    assert ranking.result().where("rank = 3 AND item_id = 2 AND view_count = 1").count() == 12
+
+
 def test_login_pairs_stream_equals_batch(spark, sf0001, tmp_path):
     logins, _ = parsing.parse_logins(read_table(spark, sf0001, "login_events"))
     stream = in_parts(spark, str(tmp_path), lambda folder: FailurePairs(spark, folder), logins,
