@@ -4,6 +4,7 @@ checkpoint, and checked against the batch jobs."""
 import os
 from collections import Counter
 
+import pyarrow.parquet as pq
 from compare import assert_matches_sql
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -200,6 +201,13 @@ def test_etl_stream_restarts_from_checkpoint(spark, sf0001, tmp_path):
     assert got.select("msg_offset", "element_index").distinct().count() == want.count()
 
 
+def test_many_tasks_can_read_a_large_delivery(spark, tmp_path):
+    rows = spark.range(300_000).select(F.lit(1).alias("part"), F.sha2(F.col("id").cast("string"), 256).alias("line"))
+    S.part_by_part(rows, "part", str(tmp_path / "inbox"))
+    (delivery,) = (tmp_path / "inbox").glob("*.parquet")
+    assert pq.ParquetFile(delivery).num_row_groups > 1
+
+
 def test_batches_keep_rows_in_order_of_arrival(spark):
     batched = late.in_batches(spark.range(1000), F.col("id"), 4)
     spans = sorted(tuple(r) for r in batched.groupBy("_batch")
