@@ -10,6 +10,7 @@ from kestrel.functions.durations import seconds
 from kestrel.operators.history import with_latest_before
 from kestrel.operators.windows import floor_div, top_n
 from kestrel.plans import monitoring
+from kestrel.session import fresh_path
 from kestrel.sources.tables import read_table
 
 DAY = 86_400
@@ -17,34 +18,44 @@ DAY = 86_400
 # ---------------------------------------------------------------- shoppers
 
 
-def viewed_together(behavior: DataFrame, n: int = 10, block_items: int = 1000) -> DataFrame:
+def viewed_together(behavior: DataFrame, n: int = 10, block_items: int = 1000,
+                    popular: int = 100_000) -> DataFrame:
     """For each item, the ``n`` others that most of its viewers also viewed.
 
-    Views are reduced to distinct users and items first.  Each pair of a user's
-    items is made once and counted within its task before it moves; both of its
-    directions come from that one count.  The items of a user with more than
-    ``block_items`` are dealt to blocks by hash, and each two blocks meet under
-    a key of their own, so that the pairs of a busy user spread over many tasks.
+    Views are reduced to one list of distinct items a user.  Each item gets the
+    lists of its viewers, so that its partners are counted and ranked in one place
+    and pairs never move one by one.  There are as many tasks as the pairs need
+    to be counted in memory.  Only the pairs of items with more than ``popular``
+    viewers spread over many tasks.  Users with more than ``block_items`` items
+    have several lists, each two of which meet in a row of their own.
     """
-    views = monitoring.page_views(behavior).select("user_id", "item_id").distinct()
-    busy = (views.groupBy("user_id").agg(F.ceil(F.count("*") / block_items).cast("int").alias("_blocks"))
-            .where(F.col("_blocks") > 1))
-    dealt = (views.join(busy, "user_id", "left").withColumn("_blocks", F.coalesce("_blocks", F.lit(1)))
-             .withColumn("_own", F.pmod(F.xxhash64("item_id"), F.col("_blocks")).cast("int")))
-    ones = dealt.select("user_id", "item_id", F.col("_own").alias("_low"),
-                        F.explode(F.sequence("_own", F.col("_blocks") - 1)).alias("_high"))
-    others = dealt.select("user_id", F.col("item_id").alias("other_item_id"), F.col("_own").alias("_high"),
-                          F.explode(F.sequence(F.lit(0), "_own")).alias("_low"))
-    shared = (ones.join(others, ["user_id", "_low", "_high"])
-              .where((F.col("_low") < F.col("_high")) | (F.col("item_id") < F.col("other_item_id")))
-              .groupBy(F.least("item_id", "other_item_id").alias("item_id"),
-                       F.greatest("item_id", "other_item_id").alias("other_item_id"))
-              .agg(F.count("*").alias("shared_users")))
-    both_ways = shared.select("shared_users", F.inline(F.array(
-        F.struct(F.col("item_id").alias("item_id"), F.col("other_item_id").alias("other_item_id")),
-        F.struct(F.col("other_item_id").alias("item_id"), F.col("item_id").alias("other_item_id")))))
-    return top_n(both_ways, "item_id", "shared_users", "other_item_id", n).select(
-        "item_id", "rank", "other_item_id", "shared_users")
+    spark = behavior.sparkSession
+    number = F.row_number().over(Window.partitionBy("user_id").orderBy("item_id"))
+    path = fresh_path(spark, "viewed-items")
+    (monitoring.page_views(behavior).select("user_id", "item_id").repartition("user_id").distinct()
+     .withColumn("_block", F.floor((number - 1) / block_items))
+     .groupBy("user_id", "_block").agg(F.collect_list("item_id").alias("items")).write.parquet(path))
+    lists = spark.read.parquet(path)
+    one_of_many = (F.col("_block") > 0) | (F.size("items") == block_items)
+    many = lists.where(one_of_many).select("user_id", "items")
+    met = (lists.where(~one_of_many).select("items", F.col("items").alias("others"))
+           .union(many.join(many.withColumnRenamed("items", "others"), "user_id").select("items", "others")
+                  .repartition(spark.sparkContext.defaultParallelism)))
+    viewed = met.select(F.explode("items").alias("item_id"), "others")
+    busy = F.broadcast(lists.select(F.explode("items").alias("item_id")).groupBy("item_id").count()
+                       .where(F.col("count") > popular).select("item_id"))
+    pairs = lists.agg(F.sum(F.size("items").cast("double") ** 2)).first()[0] or 0
+    tasks = max(spark.sparkContext.defaultParallelism, int(pairs / 2_000_000))
+
+    def best(found: DataFrame) -> DataFrame:
+        shared = (found.select("item_id", F.explode("others").alias("other_item_id"))
+                  .where(F.col("item_id") != F.col("other_item_id"))
+                  .groupBy("item_id", "other_item_id").agg(F.count("*").alias("shared_users")))
+        return top_n(shared, "item_id", "shared_users", "other_item_id", n).select(
+            "item_id", "rank", "other_item_id", "shared_users")
+
+    return best(viewed.join(busy, "item_id", "left_anti").repartition(tasks, "item_id")).union(
+        best(viewed.join(busy, "item_id", "left_semi")))
 
 
 def also_viewed(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from datetime import date
 
+import random
 import numpy as np
 import pytest
 
@@ -34,6 +35,16 @@ def test_items_viewed_together_whatever_the_blocks(spark, block_items):
                            + [(i, rank, rank, 1) for i in (4, 5, 6, 7) for rank in (1, 2)], key=str)
 
 
+def test_pairs_of_items_move_as_lists_of_their_viewers(spark):
+    rng = random.Random(8)
+    views = [(rng.randrange(40), int(rng.paretovariate(0.6)) % 30, "pv") for _ in range(500)]
+    log = spark.createDataFrame(views, "user_id long, item_id long, behavior string")
+    whole = rows(visitors.viewed_together(log, 5))
+    assert len(whole) > 50 and whole == rows(visitors.viewed_together(log, 5, 4, popular=10))
+    steps = visitors.viewed_together(log, 5)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(item_id" in steps and "REPARTITION_BY_NUM" in steps
+
+
 def test_suggestions_leave_out_what_a_user_knows(spark):
     log = events(spark, [(1, 1, "pv", 1), (1, 2, "pv", 1), (1, 2, "pv", 2), (1, 5, "fav", 1), (2, 3, "buy", 1)])
     partners = spark.createDataFrame(
