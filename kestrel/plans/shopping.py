@@ -43,11 +43,25 @@ def suggestions(behavior: DataFrame, partners: DataFrame, n: int = 10) -> DataFr
     an item has few partners, so a user's candidates grow with what they viewed
     and not with the shop.  Any row of a user for an item makes it known to them.
     """
-    viewed = monitoring.page_views(behavior).select("user_id", "item_id").distinct()
-    found = (viewed.join(partners.select("item_id", "other_item_id", "shared_users"), "item_id")
-             .groupBy("user_id", F.col("other_item_id").alias("item_id"))
-             .agg(F.count("*").alias("match_count"), F.sum("shared_users").alias("shared_users")))
-    new = found.join(behavior.select("user_id", "item_id"), ["user_id", "item_id"], "left_anti")
+    views = F.max(F.col("behavior") == "pv")
+    known = behavior.groupBy("user_id", "item_id").agg(F.coalesce(views, F.lit(False)).alias("viewed"))
+    # Partners travel as lists to the user, where candidates and known items meet.
+    lists = partners.groupBy("item_id").agg(F.collect_list("other_item_id").alias("others"),
+                                            F.collect_list("shared_users").alias("shared"))
+    # Lists of ten grow a lot when they are opened, which sizes measured before do not show.
+    tasks = max(behavior.sparkSession.sparkContext.defaultParallelism, behavior.count() // 200_000)
+    by_user = (known.join(lists.withColumn("viewed", F.lit(True)), ["item_id", "viewed"], "left")
+               .repartition(tasks, "user_id"))
+    none = F.lit(None).cast("long")
+    own = F.array(F.struct(F.col("item_id").alias("item_id"), none.alias("shared_users")))
+    found = F.zip_with(F.coalesce("others", F.array().cast("array<bigint>")), "shared",
+                       lambda item, users: F.struct(item.alias("item_id"), users.alias("shared_users")))
+    new = (by_user.select("user_id", F.inline(F.concat(own, F.coalesce(found, F.array().cast(
+               "array<struct<item_id:bigint,shared_users:bigint>>")))))
+           .groupBy("user_id", "item_id")
+           .agg(F.count("shared_users").alias("match_count"), F.sum("shared_users").alias("shared_users"),
+                F.count_if(F.col("shared_users").isNull()).alias("_known"))
+           .where(F.col("_known") == 0))
     best = Window.partitionBy("user_id").orderBy(F.desc("match_count"), F.desc("shared_users"), "item_id")
     return (new.withColumn("rank", F.row_number().over(best).cast("long")).where(F.col("rank") <= n)
             .select("user_id", "rank", "item_id", "match_count", "shared_users"))

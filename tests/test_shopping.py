@@ -1,8 +1,8 @@
 """Shop, exam and course jobs on small made-up rows with results worked out by hand."""
 
+import random
 from datetime import date
 
-import random
 import numpy as np
 import pytest
 
@@ -45,6 +45,16 @@ def test_pairs_of_items_move_as_lists_of_their_viewers(spark):
     assert "hashpartitioning(item_id" in steps and "REPARTITION_BY_NUM" in steps
 
 
+def test_candidates_are_counted_where_all_of_a_user_meets(spark):
+    log = events(spark, [(1, 1, "pv", 1), (1, 2, "pv", 1), (1, 4, "cart", 1), (2, 1, "buy", 1)])
+    partners = spark.createDataFrame([(1, 3, 5), (2, 3, 6), (2, 4, 9), (1, 5, 1)],
+                                     "item_id long, other_item_id long, shared_users long")
+    found = shopping.suggestions(log, partners)
+    assert rows(found) == [(1, 1, 3, 2, 11), (1, 2, 5, 1, 1)]
+    steps = found._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(user_id" in steps and "REPARTITION_BY_NUM" in steps and "LeftAnti" not in steps
+
+
 def test_suggestions_leave_out_what_a_user_knows(spark):
     log = events(spark, [(1, 1, "pv", 1), (1, 2, "pv", 1), (1, 2, "pv", 2), (1, 5, "fav", 1), (2, 3, "buy", 1)])
     partners = spark.createDataFrame(
