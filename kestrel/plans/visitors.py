suggested_items: deal lists of viewed items out before copying them

Symptom: suggested_items spills to disk once the log is large enough for more than 200 reducers.
Evidence: Each user's list is copied for every item in it, in as few tasks as there are large files. Over 5.7 million events, with the shuffle writer that Spark uses beyond 200 reducers, two such tasks held 453 MB each and spilled 150 MB of 153 MB in all.
Fix: Lists are dealt out by user, to a number of tasks that follows the size of their copies, before they are copied. also_viewed shares this step.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2687 -> 2681 s, shuffle 8.41 -> 9.04 GB, spill 2.83 -> 2.83 GB, read 2.30 -> 2.10 GB, longest task 20 -> 22 s, peak JVM execution memory of a task 1413 -> 1413 MB; at 6 GB of input CPU 15237 -> 15444 s, shuffle 54.33 -> 58.13 GB, spill 24.27 -> 2.03 GB, read 13.75 -> 12.55 GB, longest task 90 -> 38 s, peak JVM execution memory of a task 1644 -> 1512 MB; with hot keys, at 1 GB of input CPU 2260 -> 2307 s, shuffle 7.06 -> 7.63 GB, spill 0.49 -> 0.49 GB, read 2.08 -> 1.91 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 1413 -> 1413 MB.

@@ -28,6 +28,9 @@ def viewed_together(behavior: DataFrame, n: int = 10, block_items: int = 1000,
     to be counted in memory.  Only the pairs of items with more than ``popular``
     viewers spread over many tasks.  Users with more than ``block_items`` items
     have several lists, each two of which meet in a row of their own.
+
+    Copying a list for each of its items makes it grow many times over, so the
+    lists are first dealt out to as many tasks as their copies need.
     """
     spark = behavior.sparkSession
     number = F.row_number().over(Window.partitionBy("user_id").orderBy("item_id"))
@@ -36,16 +39,17 @@ def viewed_together(behavior: DataFrame, n: int = 10, block_items: int = 1000,
      .withColumn("_block", F.floor((number - 1) / block_items))
      .groupBy("user_id", "_block").agg(F.collect_list("item_id").alias("items")).write.parquet(path))
     lists = spark.read.parquet(path)
+    pairs = lists.agg(F.sum(F.size("items").cast("double") ** 2)).first()[0] or 0
+    copying, counting = (max(spark.sparkContext.defaultParallelism, int(pairs / each))
+                         for each in (8_000_000, 2_000_000))
     one_of_many = (F.col("_block") > 0) | (F.size("items") == block_items)
     many = lists.where(one_of_many).select("user_id", "items")
-    met = (lists.where(~one_of_many).select("items", F.col("items").alias("others"))
+    met = (lists.where(~one_of_many).repartition(copying, "user_id").select("items", F.col("items").alias("others"))
            .union(many.join(many.withColumnRenamed("items", "others"), "user_id").select("items", "others")
                   .repartition(spark.sparkContext.defaultParallelism)))
     viewed = met.select(F.explode("items").alias("item_id"), "others")
     busy = F.broadcast(lists.select(F.explode("items").alias("item_id")).groupBy("item_id").count()
                        .where(F.col("count") > popular).select("item_id"))
-    pairs = lists.agg(F.sum(F.size("items").cast("double") ** 2)).first()[0] or 0
-    tasks = max(spark.sparkContext.defaultParallelism, int(pairs / 2_000_000))
 
     def best(found: DataFrame) -> DataFrame:
         shared = (found.select("item_id", F.explode("others").alias("other_item_id"))
@@ -54,7 +58,7 @@ def viewed_together(behavior: DataFrame, n: int = 10, block_items: int = 1000,
         return top_n(shared, "item_id", "shared_users", "other_item_id", n).select(
             "item_id", "rank", "other_item_id", "shared_users")
 
-    return best(viewed.join(busy, "item_id", "left_anti").repartition(tasks, "item_id")).union(
+    return best(viewed.join(busy, "item_id", "left_anti").repartition(counting, "item_id")).union(
         best(viewed.join(busy, "item_id", "left_semi")))
 
 
