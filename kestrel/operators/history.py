visit_sessions: move each line of the log once

Symptom: visit_sessions shuffles many times what it reads.
Evidence: Every user's lines were cut into blocks of six hours, so that one busy user can spread over many tasks. Most users have a few lines in all, so nearly every line was a block of its own and went through seven exchanges and a join. Over 1.3 million lines, 291 MB were written and 291 MB read.
Fix: Only users with more than a thousandth of all lines, found with approx_top_k, are still cut into blocks. Everyone else's lines go to one task, where visits are found and summed up.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 613 -> 400 s, shuffle 2.94 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.68 GB, longest task 9 -> 16 s, peak JVM execution memory of a task 537 -> 268 MB; at 6 GB of input CPU 2300 -> 1500 s, shuffle 17.98 -> 2.12 GB, spill 0.00 -> 0.00 GB, read 4.27 -> 4.07 GB, longest task 13 -> 27 s, peak JVM execution memory of a task 940 -> 503 MB; with hot keys, at 1 GB of input CPU 608 -> 394 s, shuffle 2.94 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.68 GB, longest task 9 -> 14 s, peak JVM execution memory of a task 537 -> 268 MB.

@@ -12,6 +12,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def frequent_keys(df: DataFrame, key: str, most: int = 1000, least_rows: int = 1000) -> list:
+    """Keys with more than one in ``most`` of all rows, and more than ``least_rows``.
+
+    There are fewer than ``most`` of them however large ``df`` is.  They are found
+    with a sketch, so no rows move.  It may miss a key close to the limit: use it to
+    spread work, not for results.
+    """
+    found = df.agg(F.count("*").alias("rows"), F.call_function(
+        "approx_top_k", F.col(key), F.lit(most), F.lit(5 * most)).alias("top")).first()
+    return [item for item, n in found["top"] if item is not None and n > max(least_rows, found["rows"] / most)]
+
+
 def with_latest_before(df: DataFrame, key: str, block: Column, order: list[str],
                        **values: Column) -> DataFrame:
     """Add, per name, the latest non-null value among the key's earlier rows.

@@ -3,11 +3,11 @@ visits to the site, and logins that follow a burst of failures."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from kestrel.functions.durations import seconds
-from kestrel.operators.history import with_latest_before
+from kestrel.operators.history import frequent_keys, with_latest_before
 from kestrel.operators.windows import floor_div, top_n
 from kestrel.plans import monitoring
 from kestrel.session import fresh_path
@@ -90,30 +90,55 @@ def visits(lines: DataFrame, pause="30 minutes", block="6 hours") -> DataFrame:
     """Split each user's requests into visits, which a pause of ``pause`` or more ends.
 
     ``lines`` is the output of :func:`kestrel.functions.parsing.parse_access_log`.
+    Lines move once, to the task of their user, where visits are found and summed
+    up.  The few users with a large part of all lines spread over many tasks.
+    """
+    rows = lines.select("user_id", "line_no", "event_time", "url").dropna(subset=["user_id", "event_time"])
+    busy = F.col("user_id").isin(frequent_keys(rows, "user_id"))
+    in_time = Window.partitionBy("user_id").orderBy("event_time", "line_no")
+    numbered = rows.where(~busy).withColumn("_begins", begins_visit(in_time, pause)).withColumn(
+        "visit_no", F.sum(F.col("_begins").cast("long")).over(in_time.rowsBetween(Window.unboundedPreceding, 0)))
+    by_url = numbered.groupBy("user_id", "visit_no", "url").agg(*requests())
+    return sum_up_visits(by_url).union(sum_up_visits(visits_of_busy_users(rows.where(busy), pause, block)))
+
+
+def requests() -> list[Column]:
+    """What is kept of the requests for one URL: how many, the first and the last."""
+    place = F.struct("event_time", "line_no")
+    return [F.count("*").alias("n"), F.min(place).alias("first"), F.max(place).alias("last")]
+
+
+def begins_visit(in_time: WindowSpec, pause) -> Column:
+    """Whether a request is the first one, or comes ``pause`` or more after the one before it."""
+    return F.coalesce(F.col("event_time") - F.lag("event_time").over(in_time) >= seconds(pause), F.lit(True))
+
+
+def visits_of_busy_users(rows: DataFrame, pause, block) -> DataFrame:
+    """Requests for each URL in each visit: ``user_id, visit_no, url, n, first, last``.
+
     Visits are first found within blocks of time, so a busy user spreads over
     many tasks, and then joined across the edges of the blocks, where only one
     row a visit is left.
     """
-    gap = seconds(pause)
-    rows = lines.select("user_id", "line_no", "event_time", "url",
-                        floor_div(F.col("event_time"), seconds(block)).alias("_block"))
     in_block = Window.partitionBy("user_id", "_block").orderBy("event_time", "line_no")
-    begins = F.coalesce(F.col("event_time") - F.lag("event_time").over(in_block) >= gap, F.lit(True))
-    place = F.struct("event_time", "line_no")
-    parts = (rows.withColumn("_begins", begins)
+    parts = (rows.withColumn("_block", floor_div(F.col("event_time"), seconds(block)))
+             .withColumn("_begins", begins_visit(in_block, pause))
              .withColumn("_part", F.max(F.when(F.col("_begins"), F.col("event_time"))).over(
                  in_block.rowsBetween(Window.unboundedPreceding, 0)))
-             .groupBy("user_id", "_block", "_part", "url")
-             .agg(F.count("*").alias("n"), F.min(place).alias("first"), F.max(place).alias("last")))
+             .groupBy("user_id", "_block", "_part", "url").agg(*requests()))
 
     in_time = Window.partitionBy("user_id").orderBy("_part")
     numbered = (parts.groupBy("user_id", "_block", "_part").agg(F.max("last.event_time").alias("_end"))
-                .withColumn("_new", F.coalesce(F.col("_part") - F.lag("_end").over(in_time) >= gap, F.lit(True)))
+                .withColumn("_new", F.coalesce(F.col("_part") - F.lag("_end").over(in_time) >= seconds(pause),
+                                               F.lit(True)))
                 .select("user_id", "_block", "_part", F.sum(F.col("_new").cast("long")).over(
                     in_time.rowsBetween(Window.unboundedPreceding, 0)).alias("visit_no")))
-    by_url = (parts.join(numbered, ["user_id", "_block", "_part"])
-              .groupBy("user_id", "visit_no", "url")
-              .agg(F.sum("n").alias("n"), F.min("first").alias("first"), F.max("last").alias("last")))
+    return (parts.join(numbered, ["user_id", "_block", "_part"])
+            .groupBy("user_id", "visit_no", "url")
+            .agg(F.sum("n").alias("n"), F.min("first").alias("first"), F.max("last").alias("last")))
+
+
+def sum_up_visits(by_url: DataFrame) -> DataFrame:
     return by_url.groupBy("user_id", "visit_no").agg(
         F.min("first.event_time").alias("start_time"), F.max("last.event_time").alias("end_time"),
         F.sum("n").alias("request_count"), F.count("*").alias("url_count"),

@@ -1,8 +1,10 @@
 """Visits, guessed logins, raw lines and the order table on small made-up rows."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from kestrel.functions import parsing
+from kestrel.operators.history import frequent_keys
 from kestrel.plans import order_table, raw_logs, visitors
 
 
@@ -10,15 +12,32 @@ def rows(df):
     return sorted(map(tuple, df.collect()), key=str)
 
 
-def test_a_visit_goes_on_across_blocks_and_ends_at_the_pause(spark):
+def exchanges(df):
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
+def test_frequent_keys_are_those_with_a_large_part_of_the_rows(spark):
+    df = spark.range(1000).selectExpr("CASE WHEN id < 300 THEN 'a' WHEN id < 600 THEN NULL ELSE string(id) END AS key")
+    assert frequent_keys(df, "key", 10, 100) == ["a"]
+    assert frequent_keys(df, "key") == frequent_keys(df.limit(0), "key") == []
+
+
+@pytest.mark.parametrize("busy", [[], ["u"]])
+def test_a_visit_goes_on_across_blocks_and_ends_at_the_pause(spark, monkeypatch, busy):
+    monkeypatch.setattr(visitors, "frequent_keys", lambda *_: busy)
     lines = spark.createDataFrame(
         [("u", 1, 21_000, "/a"), ("u", 2, 22_000, "/b"), ("u", 3, 22_000, "/a"), ("u", 4, 23_800, "/c"),
-         ("", 5, 50, "/x")], "user_id string, line_no long, event_time long, url string")
+         ("", 5, 50, "/x"), (None, 6, None, None)], "user_id string, line_no long, event_time long, url string")
     assert rows(visitors.visits(lines)) == [
         ("", 1, 50, 50, 1, 1, "/x", "/x"), ("u", 1, 21_000, 22_000, 3, 2, "/a", "/a"),
         ("u", 2, 23_800, 23_800, 1, 1, "/c", "/c")]
 
 
+def test_lines_move_once_to_find_visits(spark):
+    lines = spark.createDataFrame([("u", 1, 5, "/a")], "user_id string, line_no long, event_time long, url string")
+    assert exchanges(visitors.visits(lines)) == 1
+
+
 def test_only_failures_since_the_last_success_make_a_burst(spark):
     # Made-up logins: failures 1 and 2 are close, in two different hours; 4 and 6 are close
     # in time, but the success 5 lies between them; 8 and 9 are exactly two seconds apart.
