guessed_logins: move each login once

Symptom: guessed_logins shuffles many times what it reads.
Evidence: Every username's rows were cut into blocks of an hour, joined with a summary of earlier blocks and then moved again to be counted. Most usernames have a few rows in all, so the summaries were nearly as large as the log. Over 840 thousand logins, 110 MB were written and 110 MB read.
Fix: Only usernames with more than a thousandth of all rows, found with approx_top_k, still go through blocks. All others have their whole history in one task, where failures are also counted.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 390 -> 361 s, shuffle 1.14 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.47 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 470 -> 235 MB; at 6 GB of input CPU 1454 -> 1146 s, shuffle 6.88 -> 1.94 GB, spill 0.00 -> 0.00 GB, read 1.82 -> 2.81 GB, longest task 21 -> 22 s, peak JVM execution memory of a task 738 -> 604 MB; with hot keys, at 1 GB of input CPU 415 -> 383 s, shuffle 1.04 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.47 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 520 -> 235 MB.

@@ -24,14 +24,19 @@ def frequent_keys(df: DataFrame, key: str, most: int = 1000, least_rows: int = 1
     return [item for item, n in found["top"] if item is not None and n > max(least_rows, found["rows"] / most)]
 
 
-def with_latest_before(df: DataFrame, key: str, block: Column, order: list[str],
+def with_latest_before(df: DataFrame, key: str, block: Column | None, order: list[str],
                        **values: Column) -> DataFrame:
     """Add, per name, the latest non-null value among the key's earlier rows.
 
     Rows of a key are taken in ``order``.  Values must never fall along it (as
     times do), so the latest is the greatest.  ``block`` must not fall either.
-    Null keys see only their own block.
+    Null keys see only their own block.  Without a ``block`` a key's whole history is
+    read in one task, and rows move only once; that suits keys that are not among
+    the :func:`frequent_keys`.
     """
+    if block is None:
+        history = Window.partitionBy(key).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+        return df.select(*df.columns, *(F.max(value).over(history).alias(name) for name, value in values.items()))
     staged = df.withColumns({"_block": block} | {f"_{name}": v for name, v in values.items()})
     left_behind = staged.groupBy(key, "_block").agg(*(F.max(f"_{name}").alias(f"_{name}") for name in values))
     blocks_before = (Window.partitionBy(key).orderBy("_block")

@@ -193,14 +193,25 @@ def successes_after_bursts(logins: DataFrame, within="2 seconds", block="1 hour"
 
     ``logins`` is the output of :func:`kestrel.functions.parsing.parse_logins`.
     A burst is two failures less than ``within`` apart with no success between
-    them.  Every row is keyed by the success before it, so the failures that
-    lead to a success are counted within each task before they move, also those
-    of a username that is attacked without end.
+    them.  Rows move once, to the task of their username.  Only the few usernames
+    with a large part of all rows, like one that is attacked without end, spread
+    over many tasks.
     """
     rows = logins.where(F.col("failed") | F.col("login_attempt").isNull())
+    busy = F.col("username").isNull() | F.col("username").isin(frequent_keys(rows, "username"))
+    return ends_of_bursts(rows.where(~busy), within, None).union(
+        ends_of_bursts(rows.where(busy), within, floor_div(F.col("event_time"), seconds(block))))
+
+
+def ends_of_bursts(rows: DataFrame, within, block: Column | None) -> DataFrame:
+    """The successes of :func:`successes_after_bursts`, with histories cut into blocks if there is a ``block``.
+
+    Every row is keyed by the success before it, so the failures that lead to a
+    success are counted within each task before they move.
+    """
     place = F.struct("event_time", "seq")
     known = with_latest_before(
-        rows, "username", floor_div(F.col("event_time"), seconds(block)), ["event_time", "seq"],
+        rows, "username", block, ["event_time", "seq"],
         success=F.when(~F.col("failed"), place), failure=F.when(F.col("failed"), place))
     close = (F.col("failed") & (F.col("success").isNull() | (F.col("failure") > F.col("success")))
              & (F.col("event_time") - F.col("failure.event_time") < seconds(within)))

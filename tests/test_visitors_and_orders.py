@@ -38,7 +38,9 @@ def test_lines_move_once_to_find_visits(spark):
     assert exchanges(visitors.visits(lines)) == 1
 
 
-def test_only_failures_since_the_last_success_make_a_burst(spark):
+@pytest.mark.parametrize("busy", [[], ["u"]])
+def test_only_failures_since_the_last_success_make_a_burst(spark, monkeypatch, busy):
+    monkeypatch.setattr(visitors, "frequent_keys", lambda *_: busy)
     # Made-up logins: failures 1 and 2 are close, in two different hours; 4 and 6 are close
     # in time, but the success 5 lies between them; 8 and 9 are exactly two seconds apart.
     logins = spark.createDataFrame(
@@ -50,6 +52,16 @@ def test_only_failures_since_the_last_success_make_a_burst(spark):
     assert rows(visitors.successes_after_bursts(logins)) == [(3, "u", 9000, "10.0.0.1", 2, 3599, 5400)]
 
 
+def test_logins_move_once_to_find_bursts(spark):
+    # Made-up logins; the one without a username takes the longer way, in blocks of time.
+    logins = spark.createDataFrame(
+        [(i, name, i, "10.0.0.1", i < 3, "FAILED" if i < 3 else None) for name in ("u", None) for i in (1, 2, 3)],
+        "seq long, username string, event_time long, ip string, failed boolean, login_attempt string")
+    found = visitors.successes_after_bursts(logins)
+    assert rows(found) == [(3, "u", 3, "10.0.0.1", 2, 1, 1), (3, None, 3, "10.0.0.1", 2, 1, 1)]
+    assert exchanges(visitors.ends_of_bursts(logins, "2 seconds", None)) == 1
+
+
 def test_order_table_does_not_depend_on_batches(spark, tmp_path):
     orders = spark.createDataFrame(
         [(1, "07", "1", 100, 5.0), (2, "07", "2", 160, None), (3, "07", "4", 150, 6.0), (4, "8", "2", 10, 1.0),
